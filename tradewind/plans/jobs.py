@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators import gold, kpis, silver
+from tradewind.operators import gold, kpis, questions, silver
 from tradewind.sources import load_sources, read_source
 
 
@@ -136,3 +136,77 @@ def report_category_share(spark: SparkSession, root: str) -> DataFrame:
 
 def report_slow_states(spark: SparkSession, root: str) -> DataFrame:
     return kpis.ordered(kpis.report_slow_states(_sellers(spark, root)), kpis.SLOW_STATES_ORDER)
+
+
+# Business questions
+
+def _reviews(spark: SparkSession, root: str) -> DataFrame:
+    return read_source(spark, root, "order_reviews")
+
+
+def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.monthly_revenue_trend(_lines(spark, root, "keep")), ("year_month",))
+
+
+def orders_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.orders_by_state(_lines(spark, root, "keep")),
+                             ("-orders", "customer_state"))
+
+
+def order_value_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.order_value_by_payment_type(_lines(spark, root, "keep")),
+                             ("-orders", "payment_type"))
+
+
+def average_delivery_time(spark: SparkSession, root: str) -> DataFrame:
+    return questions.average_delivery_time(_lines(spark, root, "keep"))
+
+
+def seller_late_rate(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.seller_late_rate(_lines(spark, root, "keep")),
+                             questions.SELLER_LATE_RATE_ORDER)
+
+
+def review_score_by_delivery_time(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(
+        questions.review_score_by_delivery_time(_lines(spark, root, "keep"), _reviews(spark, root)),
+        ("band_start",))
+
+
+def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    return questions.top_customers(_customers(spark, root))
+
+
+def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.payment_mix(_lines(spark, root, "keep")), ("-orders", "payment_type"))
+
+
+def top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    return questions.top_sellers(_sellers(spark, root))
+
+
+def seller_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(
+        questions.seller_review_scores(_lines(spark, root, "keep"), _reviews(spark, root)),
+        questions.SELLER_REVIEW_ORDER)
+
+
+def top_category_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return questions.top_category_concentration(_revenue(spark, root))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(
+        questions.seller_scorecard(_lines(spark, root, "keep"), _reviews(spark, root)),
+        ("-revenue", "seller_id"))
+
+
+def delivery_lane_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.delivery_lane_matrix(_lines(spark, root, "keep")),
+                             ("seller_state", "customer_state"))
+
+
+def repeat_buyer_rate_by_person(spark: SparkSession, root: str) -> DataFrame:
+    return questions.repeat_buyer_rate_by_person(
+        silver.clean_orders(read_source(spark, root, "order_headers")),
+        read_source(spark, root, "customers"))
