@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind import sources
 from tradewind.operators import gold, kpis, questions, silver
-from tradewind.sources import load_sources, read_source
+from tradewind.plans import layers, refresh
+from tradewind.schemas import SOURCE_TABLES
+from tradewind.session import new_work_dir
+from tradewind.sources import load_sources, read_source, source_path
 
 
 def _lines(spark: SparkSession, root: str, missing: str = "fill") -> DataFrame:
@@ -210,3 +214,56 @@ def repeat_buyer_rate_by_person(spark: SparkSession, root: str) -> DataFrame:
     return questions.repeat_buyer_rate_by_person(
         silver.clean_orders(read_source(spark, root, "order_headers")),
         read_source(spark, root, "customers"))
+
+
+# Loading and storage
+
+def manifest_for(root: str) -> dict[str, str]:
+    """Name-to-file manifest of the eight raw exports under ``root``."""
+    return {name: source_path(root, name) for name in SOURCE_TABLES}
+
+
+def normalize_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return sources.normalize_nulls(read_source(spark, root, "order_reviews"))
+
+
+def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    return sources.conform_types(read_source(spark, root, "order_items"), layer="bronze")
+
+
+def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Store the reviews under one table name twice, the second write replacing the first."""
+    dest = new_work_dir(spark, "table-roundtrip")
+    reviews = read_source(spark, root, "order_reviews")
+    sources.write_table(reviews, dest, "bronze", "order_reviews")
+    sources.write_table(reviews, dest, "bronze", "order_reviews")
+    return sources.read_table(spark, dest, "bronze", "order_reviews")
+
+
+def preview(spark: SparkSession, root: str) -> DataFrame:
+    return sources.preview(read_source(spark, root, "order_headers"), 10)
+
+
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return sources.row_counts(load_sources(spark, root))
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return layers.bronze_ingest(spark, manifest_for(root), new_work_dir(spark, "bronze-ingest"))
+
+
+def silver_build(spark: SparkSession, root: str) -> DataFrame:
+    dest = new_work_dir(spark, "silver-build")
+    layers.write_bronze(spark, manifest_for(root), dest)
+    return layers.silver_build(spark, dest, dest)
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    dest = new_work_dir(spark, "gold-build")
+    layers.write_bronze(spark, manifest_for(root), dest)
+    layers.silver_build(spark, dest, dest)
+    return layers.gold_build(spark, dest, dest)
+
+
+def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.end_to_end_refresh(spark, manifest_for(root), new_work_dir(spark, "refresh"))
