@@ -94,8 +94,7 @@ def customers_by_state(customers: DataFrame, by: Sequence[str] = (), limit: int
         F.sum("total_spent").cast("decimal(38,2)").alias("total_revenue"),
         mean_of("total_spent").alias("avg_spent_per_customer"),
     )
-    seg = [b for b in by if b != "customer_state"]
-    return top_k(per_state, STATE_CUSTOMERS_ORDER, limit, seg)
+    return top_k(per_state, STATE_CUSTOMERS_ORDER, limit, by)
 
 
 def _segment_stats(df: DataFrame, by: Sequence[str], aggs: dict[str, Column]) -> dict[str, Column] | DataFrame:

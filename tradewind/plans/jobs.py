@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import sources
-from tradewind.operators import gold, kpis, questions, silver
+from tradewind.operators import approx, gold, kpis, narrative, quality, questions, silver
 from tradewind.plans import layers, refresh
 from tradewind.schemas import SOURCE_TABLES
 from tradewind.session import new_work_dir
@@ -267,3 +267,47 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.end_to_end_refresh(spark, manifest_for(root), new_work_dir(spark, "refresh"))
+
+
+# Source checks
+
+def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.source_quality_report(load_sources(spark, root))
+
+
+def order_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Write valid and quarantined order rows; report quarantined rows per order and reason."""
+    dest = new_work_dir(spark, "order-validation")
+    valid, quarantined, _summary = quality.order_validation(read_source(spark, root, "order_headers"))
+    sources.write_table(valid, dest, "bronze", "order_headers_valid")
+    sources.write_table(quarantined, dest, "bronze", "order_headers_quarantine")
+    stored = sources.read_table(spark, dest, "bronze", "order_headers_quarantine")
+    return stored.groupBy("order_id", "reason").agg(F.sum("copies").cast("bigint").alias("n_rows"))
+
+
+# Approximate answers
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(approx.approx_distinct_buyers_by_month(
+        silver.clean_orders(read_source(spark, root, "order_headers")),
+        read_source(spark, root, "customers")), ("year_month",))
+
+
+def approx_delivery_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(approx.approx_delivery_percentiles(_lines(spark, root, "keep")),
+                             ("seller_state",))
+
+
+# Briefs
+
+def kpi_digest(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(narrative.kpi_digest(_lines(spark, root)), ("question", "rank"))
+
+
+def kpi_digest_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(narrative.kpi_digest(_lines(spark, root), ("customer_state",)),
+                             ("customer_state", "question", "rank"))
+
+
+def kpi_briefs(spark: SparkSession, root: str) -> DataFrame:
+    return narrative.kpi_briefs(narrative.kpi_digest(_lines(spark, root)))
