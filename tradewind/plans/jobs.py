@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import sources
-from tradewind.operators import approx, gold, kpis, narrative, quality, questions, silver
+from tradewind.operators import approx, gold, kpis, narrative, quality, questions, review_text, silver
 from tradewind.plans import layers, refresh
 from tradewind.schemas import SOURCE_TABLES
 from tradewind.session import new_work_dir
@@ -311,3 +311,13 @@ def kpi_digest_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_briefs(spark: SparkSession, root: str) -> DataFrame:
     return narrative.kpi_briefs(narrative.kpi_digest(_lines(spark, root)))
+
+
+# Learning from review text
+
+def review_score_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return review_text.review_score_prediction(silver.clean_reviews(read_source(spark, root, "order_reviews")))
+
+
+def negative_review_detection(spark: SparkSession, root: str) -> DataFrame:
+    return review_text.negative_review_detection(silver.clean_reviews(read_source(spark, root, "order_reviews")))
