@@ -109,3 +109,10 @@ SELECT coalesce(review_id, '') AS review_id, coalesce(order_id, '') AS order_id,
             ELSE strftime(review_creation_date, '%Y-%m-%d') END AS review_creation_date
 FROM kept
 """
+
+INCREMENTAL_SILVER_UPSERT_SQL = f"""
+WITH {SILVER_CTES_SQL}
+SELECT order_id, customer_id, product_id, seller_id, year_month, total_item_value, payment_type,
+       days_to_deliver, is_late
+FROM lines
+"""
