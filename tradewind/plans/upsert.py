@@ -46,7 +46,7 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
         batch["order_headers"], dims["customers"], batch["order_items"], dims["products"],
         dims["category_translation"], dims["sellers"], batch["order_payments"], missing="fill"))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, path):
         new_rows.write.mode("overwrite").options(**writer_opts).partitionBy("year_month").parquet(path)
         return
     ensure_checkpoint_dir(spark)

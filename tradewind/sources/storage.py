@@ -21,9 +21,13 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 def write_table(df: DataFrame, root: str, layer: str, name: str,
                 partition_by: tuple[str, ...] = ()) -> str:
-    """Replace table ``layer.name`` with the rows of ``df``; returns its folder."""
+    """Replace table ``layer.name`` with the rows of ``df``; returns its folder.
+
+    The whole table is replaced (static overwrite), whatever the session's
+    partition overwrite mode.
+    """
     path = table_path(root, layer, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
