@@ -1,8 +1,8 @@
 """Approximate answers that stay cheap at large scale.
 
-Distinct counts use HyperLogLog++ sketches merged across tasks; percentiles
-use Spark's mergeable quantile summaries. Neither gathers a group's values
-in one place.
+Distinct counts use HyperLogLog sketches (Apache DataSketches) merged
+across tasks; percentiles use Spark's mergeable quantile summaries. Neither
+gathers a group's values in one place.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.005
+# Log2 of the sketch's register count: 2^15 registers give a relative
+# standard error near 0.6%, so 2% is more than three standard errors. The
+# sketch is one binary buffer, about 32 KB at most per group and task.
+SKETCH_LG_K = 15
 # Below this estimate a month is counted exactly, so small counts carry no
 # sketch error; such months are few and small, so the exact pass is cheap.
 EXACT_BELOW = 1000
@@ -29,7 +31,7 @@ def approx_distinct_buyers_by_month(delivered: DataFrame, customers: DataFrame)
     people = customers.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
     buyers = orders.join(people, "customer_id", "inner")
     estimates = buyers.groupBy("year_month").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", SKETCH_LG_K)).alias("estimate"))
     small = estimates.where(F.col("estimate") < EXACT_BELOW).select("year_month")
     exact = (
         orders.join(small, "year_month", "left_semi")

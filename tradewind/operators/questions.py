@@ -240,6 +240,46 @@ def repeat_buyer_rate_by_person(delivered: DataFrame, customers: DataFrame) -> D
     ).withColumn("repeat_pct", percent_rounded(F.col("repeat_persons"), F.col("persons")))
 
 
+def seller_state_late_rate(lines: DataFrame) -> DataFrame:
+    """Per seller state, the share of its orders with a known delivery time that arrived late.
+
+    An order counts once per seller state it was shipped from, whatever its
+    line count; the late-delivery question asked of seller states, answered
+    as a rate rather than as mean days.
+    """
+    pairs = (
+        lines.where(F.col("seller_state").isNotNull() & F.col("days_to_deliver").isNotNull())
+        .groupBy("seller_state", "order_id").agg(F.max("is_late").alias("is_late"))
+    )
+    return pairs.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("is_late")).alias("late_orders"),
+    ).withColumn("late_rate", ratio(F.col("late_orders"), F.col("orders")))
+
+
+SELLER_STATE_LATE_RATE_ORDER = ("-late_rate", "-orders", "seller_state")
+
+
+def customer_state_delivery(lines: DataFrame) -> DataFrame:
+    """Delivery performance where customers live: orders, mean days and late rate per state.
+
+    Each delivered order with a known delivery time counts once.
+    """
+    orders = (
+        lines.where(F.col("customer_state").isNotNull() & F.col("days_to_deliver").isNotNull())
+        .groupBy("customer_state", "order_id")
+        .agg(F.max("days_to_deliver").alias("days"), F.max("is_late").alias("is_late"))
+    )
+    return orders.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        mean_of("days").alias("avg_delivery_days"),
+        ratio(F.count_if(F.col("is_late")), F.count(F.lit(1))).alias("late_rate"),
+    )
+
+
+CUSTOMER_STATE_DELIVERY_ORDER = ("-avg_delivery_days", "customer_state")
+
+
 def display(df: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Sort a small answer for display."""
     return df.orderBy(*sort_columns(order))

@@ -141,3 +141,30 @@ SELECT CAST(count(*) FILTER (WHERE n_orders >= 2) AS BIGINT) AS repeat_persons,
        {_pct_sql("count(*) FILTER (WHERE n_orders >= 2)", "count(*)")} AS repeat_pct
 FROM per_person
 """
+
+SELLER_STATE_LATE_RATE_SQL = f"""
+WITH {GOLD_CTES_SQL},
+pairs AS (
+    SELECT seller_state, order_id, bool_or(is_late) AS is_late FROM lines_keep
+    WHERE seller_state IS NOT NULL AND days_to_deliver IS NOT NULL GROUP BY seller_state, order_id
+)
+SELECT seller_state, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE is_late) AS BIGINT) AS late_orders,
+       CAST(count(*) FILTER (WHERE is_late) AS DOUBLE) / count(*) AS late_rate
+FROM pairs GROUP BY seller_state
+ORDER BY late_rate DESC, orders DESC, seller_state
+"""
+
+CUSTOMER_STATE_DELIVERY_SQL = f"""
+WITH {GOLD_CTES_SQL},
+per_order AS (
+    SELECT customer_state, order_id, max(days_to_deliver) AS days, bool_or(is_late) AS is_late
+    FROM lines_keep WHERE customer_state IS NOT NULL AND days_to_deliver IS NOT NULL
+    GROUP BY customer_state, order_id
+)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(days) AS DOUBLE) / count(days) AS avg_delivery_days,
+       CAST(count(*) FILTER (WHERE is_late) AS DOUBLE) / count(*) AS late_rate
+FROM per_order GROUP BY customer_state
+ORDER BY avg_delivery_days DESC, customer_state
+"""

@@ -210,6 +210,16 @@ def delivery_lane_matrix(spark: SparkSession, root: str) -> DataFrame:
                              ("seller_state", "customer_state"))
 
 
+def seller_state_late_rate(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.seller_state_late_rate(_lines(spark, root, "keep")),
+                             questions.SELLER_STATE_LATE_RATE_ORDER)
+
+
+def customer_state_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.customer_state_delivery(_lines(spark, root, "keep")),
+                             questions.CUSTOMER_STATE_DELIVERY_ORDER)
+
+
 def repeat_buyer_rate_by_person(spark: SparkSession, root: str) -> DataFrame:
     return questions.repeat_buyer_rate_by_person(
         silver.clean_orders(read_source(spark, root, "order_headers")),

@@ -8,8 +8,8 @@ enrichment gives for it now:
    batch's order ids live today (found from a scan of just the order_id
    column, the month being the partition value);
 2. only those partitions are read, the batch's ids are removed from them,
-   the new rows are added, and the result is checkpointed into the shared
-   checkpoint folder, which cuts it loose from the files it replaces;
+   the new rows are added, and the result is staged as a table in the
+   shared folder, which cuts it loose from the files it replaces;
 3. the partitions are replaced with a dynamic partition overwrite, and a
    month left with no rows is replaced by an empty partition.
 
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import silver
 from tradewind.plans.layers import read_orders_enriched
-from tradewind.session import ensure_checkpoint_dir
-from tradewind.sources.storage import path_exists, table_path
+from tradewind.session import new_work_dir
+from tradewind.sources.storage import path_exists, remove_path, table_path
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,31 +39,43 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
     """Merge one batch (order_headers, order_items, order_payments) into silver by order_id.
 
     ``dims`` holds customers, products, sellers and category_translation.
+    The batch's enriched rows and the rewritten partitions are each staged
+    once as a table in the shared folder, so neither is computed twice and
+    the final write never reads the files it replaces.
     """
     path = table_path(silver_root, "silver", "orders_enriched")
-    ids = batch["order_headers"].select("order_id").where(F.col("order_id").isNotNull()).distinct()
     new_rows = _stored_form(silver.enrich_orders(
         batch["order_headers"], dims["customers"], batch["order_items"], dims["products"],
         dims["category_translation"], dims["sellers"], batch["order_payments"], missing="fill"))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not path_exists(spark, path):
-        new_rows.write.mode("overwrite").options(**writer_opts).partitionBy("year_month").parquet(path)
+        _write_partitions(new_rows, path)
         return
-    ensure_checkpoint_dir(spark)
+    staging = new_work_dir(spark, "silver-merge")
+    staged_new = _stage(spark, new_rows, f"{staging}/new")
+    ids = batch["order_headers"].select("order_id").where(F.col("order_id").isNotNull()).distinct()
     current = read_orders_enriched(spark, silver_root)
     months_now = current.select("order_id", "year_month").join(ids, "order_id", "left_semi")
     months = [r["year_month"] for r in
-              months_now.select("year_month").union(new_rows.select("year_month")).distinct().collect()]
-    if not months:
-        return
-    kept = current.where(F.col("year_month").isin(months)).join(ids, "order_id", "left_anti")
-    replacement = kept.unionByName(new_rows).checkpoint(eager=True)
-    written = {r["year_month"] for r in replacement.select("year_month").distinct().collect()}
-    (replacement.write.mode("overwrite").options(**writer_opts)
+              months_now.select("year_month").union(staged_new.select("year_month")).distinct().collect()]
+    if months:
+        kept = current.where(F.col("year_month").isin(months)).join(ids, "order_id", "left_anti")
+        replacement = _stage(spark, kept.unionByName(staged_new), f"{staging}/partitions")
+        written = {r["year_month"] for r in replacement.select("year_month").distinct().collect()}
+        _write_partitions(replacement, path)
+        for month in set(months) - written:
+            folder = f"{path}/year_month={month if month else NULL_PARTITION}"
+            replacement.where(F.lit(False)).drop("year_month").write.mode("overwrite").parquet(folder)
+    remove_path(spark, staging)
+
+
+def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*silver.ENRICHED_COLUMNS)
+
+
+def _write_partitions(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year_month").parquet(path))
-    for month in set(months) - written:
-        folder = f"{path}/year_month={month if month else NULL_PARTITION}"
-        replacement.where(F.lit(False)).drop("year_month").write.mode("overwrite").parquet(folder)
 
 
 def silver_snapshot(spark: SparkSession, silver_root: str) -> DataFrame:

@@ -109,3 +109,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created (never a caller's table)."""
+    _, hpath, fs = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

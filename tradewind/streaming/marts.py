@@ -140,12 +140,13 @@ def read_revenue_metrics(spark: SparkSession, dest: str) -> DataFrame:
                          "total_orders", "total_revenue", "avg_order_value", "avg_delivery_days")
 
 
-# Daily orders: partitions are purchase days of delivered orders.
+# Daily orders: one row per purchase day, stored in partitions by purchase
+# month so a micro-batch rewrites a few month folders, not hundreds of days.
 
-def _delivered_days(orders: DataFrame) -> DataFrame:
+def _delivered_months(orders: DataFrame) -> DataFrame:
     return (orders.where(F.col("order_status") == "delivered")
-            .select(F.to_date("order_purchase_timestamp").alias("purchase_date"))
-            .where(F.col("purchase_date").isNotNull()))
+            .select(month_label(F.to_date("order_purchase_timestamp")).alias("purchase_month"))
+            .where(F.col("purchase_month").isNotNull()))
 
 
 def daily_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -170,18 +171,19 @@ def daily_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def maintain_daily_orders(spark: SparkSession, incoming: dict[str, str], dest: str, checkpoint: str, **kw):
     """Keep ``gold/daily_orders`` current from streamed orders and item lines."""
-    def rebuild(days: DataFrame) -> DataFrame:
+    def rebuild(months: DataFrame) -> DataFrame:
         headers = landed(spark, dest, "order_headers")
-        in_days = headers.join(
-            days.withColumnRenamed("purchase_date", "_d"),
-            F.to_date("order_purchase_timestamp") == F.col("_d"), "left_semi")
-        ids = in_days.select("order_id").distinct()
-        return daily_orders(in_days, landed(spark, dest, "order_items").join(ids, "order_id", "left_semi"))
+        month = month_label(F.to_date("order_purchase_timestamp"))
+        in_months = headers.withColumn("_m", month).join(
+            months.withColumnRenamed("purchase_month", "_m"), "_m", "left_semi").drop("_m")
+        ids = in_months.select("order_id").distinct()
+        days = daily_orders(in_months, landed(spark, dest, "order_items").join(ids, "order_id", "left_semi"))
+        return days.withColumn("purchase_month", month_label(F.col("purchase_date")))
 
-    return maintain(spark, incoming, dest, checkpoint, "purchase_date", _delivered_days, rebuild,
+    return maintain(spark, incoming, dest, checkpoint, "purchase_month", _delivered_months, rebuild,
                     "daily_orders", **kw)
 
 
 def read_daily_orders(spark: SparkSession, dest: str) -> DataFrame:
     stored = spark.read.parquet(table_path(dest, "gold", "daily_orders"))
-    return stored.select(F.col("purchase_date").cast("date").alias("purchase_date"), "orders", "lines", "revenue")
+    return stored.select("purchase_date", "orders", "lines", "revenue")
