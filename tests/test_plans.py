@@ -41,3 +41,36 @@ def test_mart_plans_have_no_unpartitioned_window(spark, root):
     for df in (gold.revenue_metrics(lines), gold.customer_metrics(lines), gold.seller_metrics(lines)):
         assert "Window" not in _plan(df)
         assert "SinglePartition" not in _plan(df)
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_an_order_with_a_huge_number_of_lines_is_split_across_tasks(spark):
+    from tests.fixtures import five_orders, frame, money
+
+    tables = five_orders(spark)
+    # Made-up hot order: o1 gets twenty thousand more lines.
+    hot = [("o1", f"p{i % 3 + 1}", "s1", money("1.00"), money("0.10")) for i in range(20000)]
+    tables["order_items"] = tables["order_items"].unionByName(frame(spark, "order_items", hot))
+    before = {k: spark.conf.get(k) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        lines = silver.enrich_orders_from(tables, missing="keep")
+        assert lines.count() == 20006
+        lines.collect()
+        plan = _plan(lines)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    blocks = plan.split("\n\n")
+    skewed_inner = [b for b in blocks if "SortMergeJoin(skew=true)" in b and "Join type: Inner" in b]
+    assert skewed_inner

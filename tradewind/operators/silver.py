@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions import MISSING_MARKERS, month_label, whole_days_between
-from tradewind.operators.joins import broadcast_if_small
+from tradewind.operators.joins import broadcast_if_small, left_join_many
 
 ENRICHED_COLUMNS: tuple[str, ...] = (
     "order_id", "customer_id", "order_status", "purchase_date", "year_month",
@@ -136,16 +136,16 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     rows; a NULL key matches nothing. ``missing="fill"`` applies
     :func:`coerce_and_fill`; ``missing="keep"`` leaves NULLs.
 
-    The two joins on order_id share one hash partitioning, and the payment
-    rollup's own shuffle on order_id is reused by its join.
+    The line join is skew-safe (see :func:`left_join_many`): an order with
+    an enormous number of lines is split across tasks rather than handled by
+    one. The payment rollup's own shuffle on order_id is reused by its join.
     """
     if missing not in ("fill", "keep"):
         raise ValueError("missing must be 'fill' or 'keep'")
     lines = order_lines(items, products, translation, sellers)
+    orders_located = clean_orders(orders).join(clean_customers(customers), "customer_id", "left")
     enriched = (
-        clean_orders(orders)
-        .join(clean_customers(customers), "customer_id", "left")
-        .join(lines, "order_id", "left")
+        left_join_many(orders_located, lines, "order_id")
         .join(rollup_payments(payments), "order_id", "left")
         .select(*ENRICHED_COLUMNS)
     )
