@@ -60,7 +60,7 @@ def test_an_order_with_a_huge_number_of_lines_is_split_across_tasks(spark):
     # Made-up hot order: o1 gets twenty thousand more lines.
     hot = [("o1", f"p{i % 3 + 1}", "s1", money("1.00"), money("0.10")) for i in range(20000)]
     tables["order_items"] = tables["order_items"].unionByName(frame(spark, "order_items", hot))
-    before = {k: spark.conf.get(k) for k in SKEW_CONF}
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     try:
         for k, v in SKEW_CONF.items():
             spark.conf.set(k, v)
@@ -70,7 +70,10 @@ def test_an_order_with_a_huge_number_of_lines_is_split_across_tasks(spark):
         plan = _plan(lines)
     finally:
         for k, v in before.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     blocks = plan.split("\n\n")
     skewed_inner = [b for b in blocks if "SortMergeJoin(skew=true)" in b and "Join type: Inner" in b]
     assert skewed_inner
