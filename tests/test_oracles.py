@@ -50,6 +50,9 @@ CASES = {
     "repeat_buyer_rate_by_person": (jobs.repeat_buyer_rate_by_person, questions_sql.REPEAT_BUYER_RATE_BY_PERSON_SQL),
     "seller_state_late_rate": (jobs.seller_state_late_rate, questions_sql.SELLER_STATE_LATE_RATE_SQL),
     "customer_state_delivery": (jobs.customer_state_delivery, questions_sql.CUSTOMER_STATE_DELIVERY_SQL),
+    "seller_revenue_concentration": (jobs.seller_revenue_concentration,
+                                     questions_sql.SELLER_REVENUE_CONCENTRATION_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, questions_sql.CUSTOMER_COHORT_RETENTION_SQL),
     "normalize_nulls": (jobs.normalize_nulls, sources_sql.NORMALIZE_NULLS_SQL),
     "table_roundtrip": (jobs.table_roundtrip, sources_sql.TABLE_ROUNDTRIP_SQL),
     "row_counts": (jobs.row_counts, sources_sql.ROW_COUNTS_SQL),

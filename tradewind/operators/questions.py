@@ -280,6 +280,70 @@ def customer_state_delivery(lines: DataFrame) -> DataFrame:
 CUSTOMER_STATE_DELIVERY_ORDER = ("-avg_delivery_days", "customer_state")
 
 
+def seller_revenue_concentration(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per purchase month: sellers, revenue, the top ``k`` sellers' share and the Herfindahl index.
+
+    Revenue is summed per (month, seller id) first. The top-k share uses a
+    per-month ``row_number`` that Spark pre-limits to ``k`` rows per month
+    before its shuffle; the Herfindahl index (the sum of squared percentage
+    shares, 10,000 for a single seller) needs only sums, computed exactly in
+    decimals and divided once.
+    """
+    per_seller = (
+        lines.where(F.col("year_month").isNotNull() & F.col("seller_id").isNotNull()
+                    & F.col("total_item_value").isNotNull())
+        .groupBy("year_month", "seller_id")
+        .agg(F.sum("total_item_value").alias("seller_revenue"))
+    )
+    totals = per_seller.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum("seller_revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum(F.col("seller_revenue") * F.col("seller_revenue")).alias("_sum_sq"),
+    )
+    top = (
+        top_k(per_seller, ("-seller_revenue", "seller_id"), k, ("year_month",))
+        .groupBy("year_month").agg(F.sum("seller_revenue").alias("_top"))
+    )
+    return totals.join(top, "year_month", "left").select(
+        "year_month", "sellers", "revenue",
+        F.try_divide(F.col("_top").cast("double") * F.lit(100.0), F.col("revenue").cast("double"))
+        .alias("top_share_pct"),
+        F.try_divide(F.col("_sum_sq").cast("double") * F.lit(10_000.0),
+                     (F.col("revenue") * F.col("revenue")).cast("double")).alias("hhi"),
+    )
+
+
+def customer_cohort_retention(delivered: DataFrame, customers: DataFrame) -> DataFrame:
+    """People by month of first delivered purchase, and how many buy again each later month.
+
+    ``delivered`` is the cleaned order table; people are customer_unique_id
+    through the per-order customer ids. One row per (cohort_month,
+    months_since_first) with active_persons and the cohort's size; offset 0
+    is the cohort itself.
+    """
+    orders = delivered.where(F.col("purchase_date").isNotNull()).select("customer_id", "purchase_date")
+    people = customers.select("customer_id", "customer_unique_id").where(
+        F.col("customer_unique_id").isNotNull()).distinct()
+    month_start = F.trunc(F.col("purchase_date"), "month")
+    active = (
+        orders.join(people, "customer_id", "inner")
+        .select("customer_unique_id", month_start.alias("month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort"))
+    offsets = active.join(first, "customer_unique_id", "inner").select(
+        "customer_unique_id", "cohort",
+        F.months_between("month", "cohort").cast("bigint").alias("months_since_first"))
+    counts = offsets.groupBy("cohort", "months_since_first").agg(
+        F.count(F.lit(1)).alias("active_persons"))
+    sizes = counts.where(F.col("months_since_first") == 0).select(
+        "cohort", F.col("active_persons").alias("cohort_persons"))
+    return counts.join(sizes, "cohort", "inner").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since_first",
+        "active_persons", "cohort_persons",
+        ratio(F.col("active_persons"), F.col("cohort_persons")).alias("retention"))
+
+
 def display(df: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Sort a small answer for display."""
     return df.orderBy(*sort_columns(order))

@@ -168,3 +168,45 @@ SELECT customer_state, CAST(count(*) AS BIGINT) AS orders,
 FROM per_order GROUP BY customer_state
 ORDER BY avg_delivery_days DESC, customer_state
 """
+
+SELLER_REVENUE_CONCENTRATION_SQL = f"""
+WITH {GOLD_CTES_SQL},
+per_seller AS (
+    SELECT year_month, seller_id, sum(total_item_value) AS seller_revenue FROM lines_keep
+    WHERE year_month IS NOT NULL AND seller_id IS NOT NULL AND total_item_value IS NOT NULL
+    GROUP BY year_month, seller_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY seller_revenue DESC, seller_id) AS rn
+    FROM per_seller
+)
+SELECT year_month, CAST(count(*) AS BIGINT) AS sellers,
+       CAST(sum(seller_revenue) AS DECIMAL(38,2)) AS revenue,
+       100.0 * CAST(sum(seller_revenue) FILTER (WHERE rn <= 10) AS DOUBLE)
+           / CAST(sum(seller_revenue) AS DOUBLE) AS top_share_pct,
+       10000.0 * CAST(sum(seller_revenue * seller_revenue) AS DOUBLE)
+           / CAST(sum(seller_revenue) * sum(seller_revenue) AS DOUBLE) AS hhi
+FROM ranked GROUP BY year_month ORDER BY year_month
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {GOLD_CTES_SQL},
+active AS (
+    SELECT DISTINCT p.customer_unique_id, date_trunc('month', o.purchase_date) AS month
+    FROM orders_c o
+    JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM customers
+          WHERE customer_unique_id IS NOT NULL) p ON o.customer_id = p.customer_id
+    WHERE o.purchase_date IS NOT NULL
+),
+firsts AS (SELECT customer_unique_id, min(month) AS cohort FROM active GROUP BY 1),
+counts AS (
+    SELECT f.cohort, CAST(date_diff('month', f.cohort, a.month) AS BIGINT) AS months_since_first,
+           count(*) AS active_persons
+    FROM active a JOIN firsts f USING (customer_unique_id) GROUP BY 1, 2
+)
+SELECT strftime(c.cohort, '%Y-%m') AS cohort_month, c.months_since_first,
+       CAST(c.active_persons AS BIGINT) AS active_persons, CAST(s.active_persons AS BIGINT) AS cohort_persons,
+       CAST(c.active_persons AS DOUBLE) / s.active_persons AS retention
+FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_since_first = 0
+ORDER BY 1, 2
+"""

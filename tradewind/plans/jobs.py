@@ -220,6 +220,17 @@ def customer_state_delivery(spark: SparkSession, root: str) -> DataFrame:
                              questions.CUSTOMER_STATE_DELIVERY_ORDER)
 
 
+def seller_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.seller_revenue_concentration(_lines(spark, root, "keep")),
+                             ("year_month",))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.customer_cohort_retention(
+        silver.clean_orders(read_source(spark, root, "order_headers")), read_source(spark, root, "customers")),
+        ("cohort_month", "months_since_first"))
+
+
 def repeat_buyer_rate_by_person(spark: SparkSession, root: str) -> DataFrame:
     return questions.repeat_buyer_rate_by_person(
         silver.clean_orders(read_source(spark, root, "order_headers")),
