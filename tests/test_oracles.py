@@ -53,6 +53,9 @@ CASES = {
     "seller_revenue_concentration": (jobs.seller_revenue_concentration,
                                      questions_sql.SELLER_REVENUE_CONCENTRATION_SQL),
     "customer_cohort_retention": (jobs.customer_cohort_retention, questions_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "category_delivery_review_gap": (jobs.category_delivery_review_gap,
+                                     questions_sql.CATEGORY_DELIVERY_REVIEW_GAP_SQL),
+    "freight_share_by_lane": (jobs.freight_share_by_lane, questions_sql.FREIGHT_SHARE_BY_LANE_SQL),
     "normalize_nulls": (jobs.normalize_nulls, sources_sql.NORMALIZE_NULLS_SQL),
     "table_roundtrip": (jobs.table_roundtrip, sources_sql.TABLE_ROUNDTRIP_SQL),
     "row_counts": (jobs.row_counts, sources_sql.ROW_COUNTS_SQL),

@@ -344,6 +344,42 @@ def customer_cohort_retention(delivered: DataFrame, customers: DataFrame) -> Dat
         ratio(F.col("active_persons"), F.col("cohort_persons")).alias("retention"))
 
 
+def category_delivery_review_gap(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category: mean review score of late and of on-time orders, and the gap.
+
+    Orders with a known delivery time and a review count once per category
+    they bought from; ``score_gap`` is on-time minus late, so a large value
+    marks a category whose buyers punish lateness most.
+    """
+    pairs = (
+        lines.where(F.col("product_category_name_english").isNotNull() & F.col("days_to_deliver").isNotNull())
+        .groupBy("product_category_name_english", "order_id").agg(F.max("is_late").alias("is_late"))
+        .join(order_review_scores(reviews), "order_id", "inner")
+    )
+    late = F.col("is_late")
+    return pairs.groupBy("product_category_name_english").agg(
+        F.count_if(late).alias("late_orders"),
+        F.count_if(~late).alias("on_time_orders"),
+        F.avg(F.when(late, F.col("order_score"))).alias("late_avg_score"),
+        F.avg(F.when(~late, F.col("order_score"))).alias("on_time_avg_score"),
+    ).withColumn("score_gap", F.col("on_time_avg_score") - F.col("late_avg_score"))
+
+
+def freight_share_by_lane(lines: DataFrame) -> DataFrame:
+    """Freight as a share of line value per route from seller state to customer state.
+
+    Sums are exact decimals over lines with both a price and a freight
+    value; the share divides them once.
+    """
+    priced = lines.where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull()
+                         & F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    return priced.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("freight_value").cast("decimal(38,2)").alias("freight"),
+        F.sum("total_item_value").cast("decimal(38,2)").alias("line_value"),
+    ).withColumn("freight_share", ratio(F.col("freight"), F.col("line_value")))
+
+
 def display(df: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Sort a small answer for display."""
     return df.orderBy(*sort_columns(order))

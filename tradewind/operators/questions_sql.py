@@ -210,3 +210,32 @@ SELECT strftime(c.cohort, '%Y-%m') AS cohort_month, c.months_since_first,
 FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_since_first = 0
 ORDER BY 1, 2
 """
+
+CATEGORY_DELIVERY_REVIEW_GAP_SQL = f"""
+WITH {GOLD_CTES_SQL}, {ORDER_SCORES_CTE_SQL},
+pairs AS (
+    SELECT product_category_name_english, order_id, bool_or(is_late) AS is_late FROM lines_keep
+    WHERE product_category_name_english IS NOT NULL AND days_to_deliver IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT product_category_name_english,
+       CAST(count(*) FILTER (WHERE is_late) AS BIGINT) AS late_orders,
+       CAST(count(*) FILTER (WHERE NOT is_late) AS BIGINT) AS on_time_orders,
+       avg(order_score) FILTER (WHERE is_late) AS late_avg_score,
+       avg(order_score) FILTER (WHERE NOT is_late) AS on_time_avg_score,
+       avg(order_score) FILTER (WHERE NOT is_late) - avg(order_score) FILTER (WHERE is_late) AS score_gap
+FROM pairs JOIN order_scores USING (order_id)
+GROUP BY 1 ORDER BY score_gap DESC NULLS LAST, 1
+"""
+
+FREIGHT_SHARE_BY_LANE_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(freight_value) AS DECIMAL(38,2)) AS freight,
+       CAST(sum(total_item_value) AS DECIMAL(38,2)) AS line_value,
+       CAST(sum(freight_value) AS DOUBLE) / nullif(CAST(sum(total_item_value) AS DOUBLE), 0) AS freight_share
+FROM lines_keep
+WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL AND price IS NOT NULL
+  AND freight_value IS NOT NULL
+GROUP BY 1, 2 ORDER BY freight_share DESC NULLS LAST, 1, 2
+"""

@@ -231,6 +231,17 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
         ("cohort_month", "months_since_first"))
 
 
+def category_delivery_review_gap(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(
+        questions.category_delivery_review_gap(_lines(spark, root, "keep"), _reviews(spark, root)),
+        ("-score_gap", "product_category_name_english"))
+
+
+def freight_share_by_lane(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.freight_share_by_lane(_lines(spark, root, "keep")),
+                             ("-freight_share", "seller_state", "customer_state"))
+
+
 def repeat_buyer_rate_by_person(spark: SparkSession, root: str) -> DataFrame:
     return questions.repeat_buyer_rate_by_person(
         silver.clean_orders(read_source(spark, root, "order_headers")),
