@@ -1,6 +1,6 @@
 """Gold marts built from the silver order-line table.
 
-All three share the reference definitions: ``total_orders`` counts distinct
+All three share these definitions: ``total_orders`` counts distinct
 orders, revenue and spend sum ``total_item_value`` (so they include freight),
 and ``avg_order_value`` is the mean *line* value, not the mean order.
 
