@@ -67,3 +67,23 @@ def test_report_limits_apply_per_segment(lines):
     revenue = gold.revenue_metrics(lines, ("customer_state",))
     per_state = kpis.report_category_share(revenue, ("customer_state",))
     assert per_state.groupBy("customer_state").count().agg(F.max("count")).first()[0] <= 10
+
+
+def test_stored_insights_call_the_generator_once_per_brief(spark, lines, tmp_path):
+    from tradewind.plans import report
+
+    log = tmp_path / "calls.log"
+
+    def counting(prompt: str, max_tokens: int) -> str:
+        with open(log, "a") as f:
+            f.write("call\n")
+        return "ok"
+
+    by = ("customer_state",)
+    briefs = narrative.kpi_briefs(narrative.kpi_digest(lines, by), by)
+    stored = report.store_insights(spark, briefs, counting, str(tmp_path / "store"), by)
+    first = stored.count()
+    assert stored.count() == first
+    assert sorted(r.customer_state for r in stored.collect()) == sorted(
+        r.customer_state for r in briefs.select("customer_state").collect())
+    assert len(log.read_text().splitlines()) == first
