@@ -48,7 +48,7 @@ def test_refresh_equals_in_memory_result(spark, data_root):
     dest = _tmp()
     refresh.refresh(spark, jobs.manifest_for(root), dest)
     stored = read_table(spark, refresh.current_root(spark, dest), "gold", "revenue_metrics")
-    direct = jobs._revenue(spark, root)
+    direct = jobs.revenue_mart(spark, root)
     assert sorted(stored.collect()) == sorted(direct.select(*stored.columns).collect())
 
 

@@ -19,7 +19,8 @@ from tradewind.session import new_work_dir
 from tradewind.sources import load_sources, read_source, source_path
 
 
-def _lines(spark: SparkSession, root: str, missing: str = "fill") -> DataFrame:
+def enriched_lines(spark: SparkSession, root: str, missing: str = "fill") -> DataFrame:
+    """The silver order lines built from the source tables under ``root``."""
     return silver.enrich_orders_from(load_sources(spark, root), missing=missing)
 
 
@@ -51,15 +52,15 @@ def rollup_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _lines(spark, root, "fill")
+    return enriched_lines(spark, root, "fill")
 
 
 def enrich_orders_keep_nulls(spark: SparkSession, root: str) -> DataFrame:
-    return _lines(spark, root, "keep")
+    return enriched_lines(spark, root, "keep")
 
 
 def coerce_and_fill(spark: SparkSession, root: str) -> DataFrame:
-    return silver.coerce_and_fill(_lines(spark, root, "keep"))
+    return silver.coerce_and_fill(enriched_lines(spark, root, "keep"))
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -73,33 +74,33 @@ def clean_reviews_text(spark: SparkSession, root: str) -> DataFrame:
 # Gold
 
 def revenue_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return gold.display_revenue_metrics(gold.revenue_metrics(_lines(spark, root)))
+    return gold.display_revenue_metrics(gold.revenue_metrics(enriched_lines(spark, root)))
 
 
 def customer_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return gold.display_customer_metrics(gold.customer_metrics(_lines(spark, root)))
+    return gold.display_customer_metrics(gold.customer_metrics(enriched_lines(spark, root)))
 
 
 def seller_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return gold.display_seller_metrics(gold.seller_metrics(_lines(spark, root)))
+    return gold.display_seller_metrics(gold.seller_metrics(enriched_lines(spark, root)))
 
 
 # KPIs and reports
 
-def _revenue(spark: SparkSession, root: str) -> DataFrame:
-    return gold.revenue_metrics(_lines(spark, root))
+def revenue_mart(spark: SparkSession, root: str) -> DataFrame:
+    return gold.revenue_metrics(enriched_lines(spark, root))
 
 
 def _customers(spark: SparkSession, root: str) -> DataFrame:
-    return gold.customer_metrics(_lines(spark, root))
+    return gold.customer_metrics(enriched_lines(spark, root))
 
 
 def _sellers(spark: SparkSession, root: str) -> DataFrame:
-    return gold.seller_metrics(_lines(spark, root))
+    return gold.seller_metrics(enriched_lines(spark, root))
 
 
 def declining_categories(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.ordered(kpis.declining_categories(_revenue(spark, root)), kpis.DECLINE_ORDER)
+    return kpis.ordered(kpis.declining_categories(revenue_mart(spark, root)), kpis.DECLINE_ORDER)
 
 
 def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +116,7 @@ def slow_high_revenue_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.ordered(kpis.category_revenue_share(_revenue(spark, root)), kpis.CATEGORY_SHARE_ORDER)
+    return kpis.ordered(kpis.category_revenue_share(revenue_mart(spark, root)), kpis.CATEGORY_SHARE_ORDER)
 
 
 def seller_state_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +124,7 @@ def seller_state_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_declining_categories(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.ordered(kpis.report_declining_categories(_revenue(spark, root)), kpis.DECLINE_ORDER)
+    return kpis.ordered(kpis.report_declining_categories(revenue_mart(spark, root)), kpis.DECLINE_ORDER)
 
 
 def report_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +136,7 @@ def report_slow_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_category_share(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.ordered(kpis.report_category_share(_revenue(spark, root)), kpis.CATEGORY_SHARE_ORDER)
+    return kpis.ordered(kpis.report_category_share(revenue_mart(spark, root)), kpis.CATEGORY_SHARE_ORDER)
 
 
 def report_slow_states(spark: SparkSession, root: str) -> DataFrame:
@@ -149,31 +150,31 @@ def _reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.monthly_revenue_trend(_lines(spark, root, "keep")), ("year_month",))
+    return questions.display(questions.monthly_revenue_trend(enriched_lines(spark, root, "keep")), ("year_month",))
 
 
 def orders_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.orders_by_state(_lines(spark, root, "keep")),
+    return questions.display(questions.orders_by_state(enriched_lines(spark, root, "keep")),
                              ("-orders", "customer_state"))
 
 
 def order_value_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.order_value_by_payment_type(_lines(spark, root, "keep")),
+    return questions.display(questions.order_value_by_payment_type(enriched_lines(spark, root, "keep")),
                              ("-orders", "payment_type"))
 
 
 def average_delivery_time(spark: SparkSession, root: str) -> DataFrame:
-    return questions.average_delivery_time(_lines(spark, root, "keep"))
+    return questions.average_delivery_time(enriched_lines(spark, root, "keep"))
 
 
 def seller_late_rate(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.seller_late_rate(_lines(spark, root, "keep")),
+    return questions.display(questions.seller_late_rate(enriched_lines(spark, root, "keep")),
                              questions.SELLER_LATE_RATE_ORDER)
 
 
 def review_score_by_delivery_time(spark: SparkSession, root: str) -> DataFrame:
     return questions.display(
-        questions.review_score_by_delivery_time(_lines(spark, root, "keep"), _reviews(spark, root)),
+        questions.review_score_by_delivery_time(enriched_lines(spark, root, "keep"), _reviews(spark, root)),
         ("band_start",))
 
 
@@ -182,7 +183,7 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.payment_mix(_lines(spark, root, "keep")), ("-orders", "payment_type"))
+    return questions.display(questions.payment_mix(enriched_lines(spark, root, "keep")), ("-orders", "payment_type"))
 
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
@@ -191,37 +192,37 @@ def top_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_review_scores(spark: SparkSession, root: str) -> DataFrame:
     return questions.display(
-        questions.seller_review_scores(_lines(spark, root, "keep"), _reviews(spark, root)),
+        questions.seller_review_scores(enriched_lines(spark, root, "keep"), _reviews(spark, root)),
         questions.SELLER_REVIEW_ORDER)
 
 
 def top_category_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return questions.top_category_concentration(_revenue(spark, root))
+    return questions.top_category_concentration(revenue_mart(spark, root))
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return questions.display(
-        questions.seller_scorecard(_lines(spark, root, "keep"), _reviews(spark, root)),
+        questions.seller_scorecard(enriched_lines(spark, root, "keep"), _reviews(spark, root)),
         ("-revenue", "seller_id"))
 
 
 def delivery_lane_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.delivery_lane_matrix(_lines(spark, root, "keep")),
+    return questions.display(questions.delivery_lane_matrix(enriched_lines(spark, root, "keep")),
                              ("seller_state", "customer_state"))
 
 
 def seller_state_late_rate(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.seller_state_late_rate(_lines(spark, root, "keep")),
+    return questions.display(questions.seller_state_late_rate(enriched_lines(spark, root, "keep")),
                              questions.SELLER_STATE_LATE_RATE_ORDER)
 
 
 def customer_state_delivery(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.customer_state_delivery(_lines(spark, root, "keep")),
+    return questions.display(questions.customer_state_delivery(enriched_lines(spark, root, "keep")),
                              questions.CUSTOMER_STATE_DELIVERY_ORDER)
 
 
 def seller_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.seller_revenue_concentration(_lines(spark, root, "keep")),
+    return questions.display(questions.seller_revenue_concentration(enriched_lines(spark, root, "keep")),
                              ("year_month",))
 
 
@@ -233,12 +234,12 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def category_delivery_review_gap(spark: SparkSession, root: str) -> DataFrame:
     return questions.display(
-        questions.category_delivery_review_gap(_lines(spark, root, "keep"), _reviews(spark, root)),
+        questions.category_delivery_review_gap(enriched_lines(spark, root, "keep"), _reviews(spark, root)),
         ("-score_gap", "product_category_name_english"))
 
 
 def freight_share_by_lane(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(questions.freight_share_by_lane(_lines(spark, root, "keep")),
+    return questions.display(questions.freight_share_by_lane(enriched_lines(spark, root, "keep")),
                              ("-freight_share", "seller_state", "customer_state"))
 
 
@@ -326,23 +327,23 @@ def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame
 
 
 def approx_delivery_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(approx.approx_delivery_percentiles(_lines(spark, root, "keep")),
+    return questions.display(approx.approx_delivery_percentiles(enriched_lines(spark, root, "keep")),
                              ("seller_state",))
 
 
 # Briefs
 
 def kpi_digest(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(narrative.kpi_digest(_lines(spark, root)), ("question", "rank"))
+    return questions.display(narrative.kpi_digest(enriched_lines(spark, root)), ("question", "rank"))
 
 
 def kpi_digest_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
-    return questions.display(narrative.kpi_digest(_lines(spark, root), ("customer_state",)),
+    return questions.display(narrative.kpi_digest(enriched_lines(spark, root), ("customer_state",)),
                              ("customer_state", "question", "rank"))
 
 
 def kpi_briefs(spark: SparkSession, root: str) -> DataFrame:
-    return narrative.kpi_briefs(narrative.kpi_digest(_lines(spark, root)))
+    return narrative.kpi_briefs(narrative.kpi_digest(enriched_lines(spark, root)))
 
 
 # Learning from review text

@@ -4,12 +4,13 @@ Silver ``orders_enriched`` is partitioned by purchase month. Merging a batch
 replaces every silver row of each order id in the batch with the rows the
 enrichment gives for it now:
 
-1. the months to rewrite are those receiving new rows plus those where the
-   batch's order ids live today (found from a scan of just the order_id
-   column, the month being the partition value);
+1. the months to rewrite are the purchase months of the batch's delivered
+   orders plus those where the batch's order ids live today (found from a
+   scan of just the order_id column, the month being the partition value);
 2. only those partitions are read, the batch's ids are removed from them,
-   the new rows are added, and the result is staged as a table in the
-   shared folder, which cuts it loose from the files it replaces;
+   the batch's enriched rows are added, and the result is staged once as a
+   table in the shared folder, which cuts it loose from the files it
+   replaces;
 3. the partitions are replaced with a dynamic partition overwrite, and a
    month left with no rows is replaced by an empty partition.
 
@@ -39,9 +40,9 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
     """Merge one batch (order_headers, order_items, order_payments) into silver by order_id.
 
     ``dims`` holds customers, products, sellers and category_translation.
-    The batch's enriched rows and the rewritten partitions are each staged
-    once as a table in the shared folder, so neither is computed twice and
-    the final write never reads the files it replaces.
+    The months a batch can write are read from its own headers (new rows
+    exist only for its delivered orders, in their purchase month), so the
+    enrichment runs once, inside the staged rewrite of those partitions.
     """
     path = table_path(silver_root, "silver", "orders_enriched")
     new_rows = _stored_form(silver.enrich_orders(
@@ -50,21 +51,22 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
     if not path_exists(spark, path):
         _write_partitions(new_rows, path)
         return
-    staging = new_work_dir(spark, "silver-merge")
-    staged_new = _stage(spark, new_rows, f"{staging}/new")
-    ids = batch["order_headers"].select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    headers = batch["order_headers"]
+    ids = headers.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     current = read_orders_enriched(spark, silver_root)
-    months_now = current.select("order_id", "year_month").join(ids, "order_id", "left_semi")
-    months = [r["year_month"] for r in
-              months_now.select("year_month").union(staged_new.select("year_month")).distinct().collect()]
-    if months:
-        kept = current.where(F.col("year_month").isin(months)).join(ids, "order_id", "left_anti")
-        replacement = _stage(spark, kept.unionByName(staged_new), f"{staging}/partitions")
-        written = {r["year_month"] for r in replacement.select("year_month").distinct().collect()}
-        _write_partitions(replacement, path)
-        for month in set(months) - written:
-            folder = f"{path}/year_month={month if month else NULL_PARTITION}"
-            replacement.where(F.lit(False)).drop("year_month").write.mode("overwrite").parquet(folder)
+    months_now = current.select("order_id", "year_month").join(ids, "order_id", "left_semi").select("year_month")
+    months_new = silver.clean_orders(headers).select(F.coalesce(F.col("year_month"), F.lit("")).alias("year_month"))
+    months = [r["year_month"] for r in months_now.union(months_new).distinct().collect()]
+    if not months:
+        return
+    staging = new_work_dir(spark, "silver-merge")
+    kept = current.where(F.col("year_month").isin(months)).join(ids, "order_id", "left_anti")
+    replacement = _stage(spark, kept.unionByName(new_rows), f"{staging}/partitions")
+    written = {r["year_month"] for r in replacement.select("year_month").distinct().collect()}
+    _write_partitions(replacement, path)
+    for month in set(months) - written:
+        folder = f"{path}/year_month={month if month else NULL_PARTITION}"
+        replacement.where(F.lit(False)).drop("year_month").write.mode("overwrite").parquet(folder)
     remove_path(spark, staging)
 
 
