@@ -87,3 +87,17 @@ def test_stored_insights_call_the_generator_once_per_brief(spark, lines, tmp_pat
     assert sorted(r.customer_state for r in stored.collect()) == sorted(
         r.customer_state for r in briefs.select("customer_state").collect())
     assert len(log.read_text().splitlines()) == first
+
+
+def test_digest_from_stored_marts_equals_digest_from_lines(spark, lines, tmp_path):
+    from tradewind.sources import read_table, write_table
+
+    root = str(tmp_path)
+    for name, mart in (("revenue_metrics", gold.revenue_metrics(lines)),
+                       ("customer_metrics", gold.customer_metrics(lines)),
+                       ("seller_metrics", gold.seller_metrics(lines))):
+        write_table(mart, root, "gold", name)
+    stored = narrative.digest_of_marts(read_table(spark, root, "gold", "revenue_metrics"),
+                                       read_table(spark, root, "gold", "customer_metrics"),
+                                       read_table(spark, root, "gold", "seller_metrics"))
+    assert sorted(stored.collect()) == sorted(narrative.kpi_digest(lines).collect())

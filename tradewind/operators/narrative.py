@@ -57,12 +57,18 @@ def render_line(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def kpi_digest(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The five report results as ``(*by, question, rank, line)`` rows."""
-    marts = {
-        "revenue": gold.revenue_metrics(lines, by),
-        "customers": gold.customer_metrics(lines, by),
-        "sellers": gold.seller_metrics(lines, by),
-    }
+    """The five report results as ``(*by, question, rank, line)`` rows, from order lines."""
+    return digest_of_marts(gold.revenue_metrics(lines, by), gold.customer_metrics(lines, by),
+                           gold.seller_metrics(lines, by), by)
+
+
+def digest_of_marts(revenue: DataFrame, customers: DataFrame, sellers: DataFrame,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """The digest from the three marts, for example as stored by the gold build.
+
+    Reading stored marts avoids rebuilding the order lines once per mart.
+    """
+    marts = {"revenue": revenue, "customers": customers, "sellers": sellers}
     parts = []
     for key, _title, build, mart, order, columns in QUESTIONS:
         report = build(marts[mart], by)
