@@ -54,3 +54,32 @@ def test_streamed_daily_orders_equal_batch(spark, data_root):
     got = marts.read_daily_orders(spark, f"{work}/t")
     want = marts.daily_orders(read_source(spark, root, "order_headers"), read_source(spark, root, "order_items"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_lines_before_their_order_and_a_late_header_copy(spark, tmp_path):
+    from tests.fixtures import five_orders, frame, money, ts
+
+    # Made-up arrivals: o9's lines come first, then its header, then a copy of the header.
+    work = str(tmp_path)
+    facts = ("order_headers", "order_items", "order_payments")
+    incoming = {n: f"{work}/in/{n}" for n in facts}
+    dims = {k: v for k, v in five_orders(spark).items()
+            if k in ("customers", "products", "sellers", "category_translation")}
+    header = ("o9", "c1", "delivered", ts("2018-05-02 10:00:00"), ts("2018-05-04 10:00:00"),
+              ts("2018-05-10 00:00:00"))
+    arrivals = [
+        {"order_items": [("o9", "p1", "s1", money("10.00"), money("1.00")),
+                         ("o9", "p2", "s2", money("20.00"), money("2.00"))],
+         "order_payments": [("o9", 1, "boleto", 1, money("33.00"))]},
+        {"order_headers": [header]},
+        {"order_headers": [header]},
+    ]
+    for wave in arrivals:
+        for name in facts:
+            frame(spark, name, wave.get(name, [])).write.mode("append").parquet(incoming[name])
+        marts.maintain_revenue_metrics(spark, incoming, dims, f"{work}/t", f"{work}/cp").awaitTermination()
+    got = sorted(marts.read_revenue_metrics(spark, f"{work}/t").collect())
+    all_rows = {n: frame(spark, n, [r for w in arrivals for r in w.get(n, [])]) for n in facts}
+    want = gold.revenue_metrics(silver.enrich_orders_from({**all_rows, **dims}))
+    assert got == sorted(want.select(*marts.read_revenue_metrics(spark, f"{work}/t").columns).collect())
+    assert sum(r.total_revenue for r in got) == 2 * (11 + 22)

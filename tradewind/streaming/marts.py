@@ -4,31 +4,37 @@ The fact streams are merged into one stream of tagged rows, so a single
 query with a single checkpoint drives the mart. For every micro-batch,
 ``foreachBatch``:
 
-1. lands the batch's rows in bronze under ``batch=<id>`` (a replayed batch
-   overwrites its own folder, so nothing is stored twice);
-2. finds the mart partitions the batch can change: the months (or days) of
-   every order the batch touched, looked up in all orders landed so far, so
-   a line arriving long before or after its order still lands in the right
-   partition and no late row is ever dropped;
-3. recomputes exactly those partitions from everything landed and replaces
-   them with a dynamic partition overwrite.
+1. lands the batch's rows in bronze under ``batch=<id>``, each row filed
+   under its order's purchase month (``_month``). A header carries its own
+   month; a line or payment takes its order's month from the headers landed
+   so far, or waits under ``_month=pending`` until its order arrives, when
+   it is filed again, once, under that month. A replayed batch overwrites
+   its own folder, so nothing is stored twice;
+2. takes the months the batch wrote to as the mart partitions it can change,
+   so a line arriving long before or after its order still lands in the
+   right partition and no late row is ever dropped;
+3. recomputes exactly those months from their landed partitions only and
+   replaces them with a dynamic partition overwrite.
 
 The result after any batch equals the batch computation over all rows
-landed so far.
+landed so far, and a batch reads the months it touches, not every row
+landed before it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.functions import month_label
 from tradewind.operators import gold, silver
 from tradewind.schemas import SOURCE_SCHEMAS
-from tradewind.sources.storage import table_path
+from tradewind.sources.storage import path_exists, table_path
 from tradewind.streaming.ingest import source_stream
 
 TAG = "_source"
@@ -54,43 +60,103 @@ def tagged_stream(spark: SparkSession, incoming: dict[str, str],
     return out
 
 
-def land_batch(batch: DataFrame, names: list[str], dest: str, batch_id: int) -> None:
-    """Store a micro-batch's rows per table under ``bronze/<table>/batch=<id>``."""
-    for name in names:
-        rows = batch.where(F.col(TAG) == name).select(f"{name}.*")
-        rows.write.mode("overwrite").parquet(f"{table_path(dest, 'bronze', name)}/batch={batch_id}")
+UNKNOWN_MONTH = "unknown"
+PENDING = "pending"
+ORDER_KEYED = ("order_items", "order_payments")
 
 
-def landed(spark: SparkSession, dest: str, name: str) -> DataFrame:
-    """Every row landed so far for table ``name``."""
-    schema = SOURCE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(dest, "bronze", name)).select(*schema.names)
+def _header_month() -> Column:
+    month = month_label(F.to_date("order_purchase_timestamp"))
+    return F.coalesce(month, F.lit(UNKNOWN_MONTH))
 
 
-def touched_orders(batch: DataFrame) -> DataFrame:
-    """Distinct order ids the micro-batch carries rows for."""
-    ids = [F.col(f"{name}.order_id") for name in batch.schema.names if name != TAG]
-    return batch.select(F.coalesce(*ids).alias("order_id")).where(F.col("order_id").isNotNull()).distinct()
+def landed(spark: SparkSession, dest: str, name: str, months: list[str] | None = None,
+           before_batch: int | None = None) -> DataFrame:
+    """Rows landed for table ``name``, optionally only some months or earlier batches."""
+    schema = SOURCE_SCHEMAS[name]
+    path = table_path(dest, "bronze", name)
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
+                                               T.StructField("_month", T.StringType())])
+    rows = spark.read.schema(full).option("basePath", path).parquet(path)
+    if months is not None:
+        rows = rows.where(F.col("_month").isin(months))
+    if before_batch is not None:
+        rows = rows.where(F.col("batch") < before_batch)
+    return rows
+
+
+def land_batch(spark: SparkSession, batch: DataFrame, names: list[str], dest: str, batch_id: int) -> list[str]:
+    """Store a micro-batch's rows per table and month; return the months written."""
+    headers = batch.where(F.col(TAG) == "order_headers").select("order_headers.*")
+    headers = headers.withColumn("_month", _header_month())
+    written = set(_write_batch(headers, dest, "order_headers", batch_id))
+    new_headers = headers.select("order_id", "_month").where(F.col("order_id").isNotNull())
+    if path_exists(spark, table_path(dest, "bronze", "order_headers")):
+        prior = landed(spark, dest, "order_headers", before_batch=batch_id).select("order_id", "_month")
+    else:
+        prior = new_headers.where(F.lit(False))
+    months_of = prior.unionByName(new_headers).distinct()
+    first_seen = new_headers.select("order_id").distinct().join(prior.select("order_id"), "order_id", "left_anti")
+    for name in names:
+        if name not in ORDER_KEYED:
+            continue
+        rows = batch.where(F.col(TAG) == name).select(f"{name}.*")
+        resolved = rows.join(months_of, "order_id", "left")
+        resolved = resolved.withColumn("_month", F.coalesce(F.col("_month"), F.lit(PENDING)))
+        if path_exists(spark, table_path(dest, "bronze", name)):
+            waiting = (landed(spark, dest, name, months=[PENDING], before_batch=batch_id)
+                       .drop("batch", "_month").join(first_seen, "order_id", "left_semi")
+                       .join(months_of, "order_id", "inner"))
+            resolved = resolved.unionByName(waiting)
+        written |= set(_write_batch(resolved, dest, name, batch_id))
+    return sorted(m for m in written if m != PENDING)
+
+
+# Files per month and micro-batch: rows of one month are spread over this many
+# writers by a hash of the order id, so a month holding most of a batch is
+# still written in parallel, and small batches do not leave a file per month
+# in every task.
+WRITERS_PER_MONTH = 4
+
+
+def _write_batch(rows: DataFrame, dest: str, name: str, batch_id: int) -> list[str]:
+    """Write one table's rows of a batch; return the months written, observed during the write."""
+    cols = SOURCE_SCHEMAS[name].names
+    spread = F.pmod(F.xxhash64("order_id"), F.lit(WRITERS_PER_MONTH))
+    seen = Observation(f"months-{name}-{batch_id}-{uuid.uuid4().hex[:8]}")
+    path = f"{table_path(dest, 'bronze', name)}/batch={batch_id}"
+    (rows.select(*cols, "_month").observe(seen, F.collect_set("_month").alias("months"))
+     .repartition("_month", spread)
+     .write.mode("overwrite").partitionBy("_month")
+     .parquet(path))
+    try:
+        return list(seen.get.get("months") or [])
+    except Exception:
+        # Nothing was observed (no task ran for an empty batch): read the months back instead.
+        spark = rows.sparkSession
+        return [r["_month"] for r in
+                landed(spark, dest, name).where(F.col("batch") == batch_id).select("_month").distinct().collect()]
 
 
 def maintain(spark: SparkSession, incoming: dict[str, str], dest: str, checkpoint: str,
-             partition_col: str, partitions_of: Callable[[DataFrame], DataFrame],
-             rebuild: Callable[[DataFrame], DataFrame], mart: str,
+             partition_col: str, rebuild: Callable[[list[str]], DataFrame], mart: str,
              max_files_per_trigger: int | None = None, available_now: bool = True):
     """Run the tagged stream with the land / find / recompute cycle described above.
 
-    ``partitions_of(orders)`` maps landed order rows to the partition values
-    they fall in (a one-column frame named ``partition_col``); ``rebuild``
-    computes the mart rows of the given partitions.
+    ``rebuild(months)`` computes the mart rows of the given landed months,
+    with ``partition_col`` holding each row's partition value.
     """
     names = list(incoming)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, names, dest, batch_id)
-        orders = landed(spark, dest, "order_headers").join(touched_orders(batch), "order_id", "left_semi")
-        affected = partitions_of(orders).distinct()
-        rows = rebuild(affected)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            months = land_batch(spark, batch, names, dest, batch_id)
+        finally:
+            batch.unpersist()
+        if not months:
+            return
+        (rebuild(months).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(table_path(dest, "gold", mart)))
 
     writer = (
@@ -104,10 +170,6 @@ def maintain(spark: SparkSession, incoming: dict[str, str], dest: str, checkpoin
 
 # Revenue mart: partitions are purchase months ('' for orders without a purchase time).
 
-def _order_month(orders: DataFrame) -> DataFrame:
-    return silver.clean_orders(orders).select(F.coalesce(F.col("year_month"), F.lit("")).alias("year_month"))
-
-
 def maintain_revenue_metrics(spark: SparkSession, incoming: dict[str, str], dims: dict[str, DataFrame],
                              dest: str, checkpoint: str, **kw):
     """Keep ``gold/revenue_metrics`` current from streamed orders, lines and payments.
@@ -116,20 +178,15 @@ def maintain_revenue_metrics(spark: SparkSession, incoming: dict[str, str], dims
     order_payments; ``dims`` holds customers, products, sellers and
     category_translation as tables.
     """
-    def rebuild(months: DataFrame) -> DataFrame:
-        headers = landed(spark, dest, "order_headers")
-        month = F.coalesce(month_label(F.to_date("order_purchase_timestamp")), F.lit(""))
-        in_months = headers.withColumn("_m", month).join(
-            months.withColumnRenamed("year_month", "_m"), "_m", "left_semi").drop("_m")
-        ids = in_months.select("order_id").distinct()
+    def rebuild(months: list[str]) -> DataFrame:
+        def part(name: str) -> DataFrame:
+            return landed(spark, dest, name, months=months).drop("batch", "_month")
         lines = silver.enrich_orders(
-            in_months, dims["customers"], landed(spark, dest, "order_items").join(ids, "order_id", "left_semi"),
-            dims["products"], dims["category_translation"], dims["sellers"],
-            landed(spark, dest, "order_payments").join(ids, "order_id", "left_semi"), missing="fill")
+            part("order_headers"), dims["customers"], part("order_items"), dims["products"],
+            dims["category_translation"], dims["sellers"], part("order_payments"), missing="fill")
         return gold.revenue_metrics(lines)
 
-    return maintain(spark, incoming, dest, checkpoint, "year_month", _order_month, rebuild,
-                    "revenue_metrics", **kw)
+    return maintain(spark, incoming, dest, checkpoint, "year_month", rebuild, "revenue_metrics", **kw)
 
 
 def read_revenue_metrics(spark: SparkSession, dest: str) -> DataFrame:
@@ -143,12 +200,6 @@ def read_revenue_metrics(spark: SparkSession, dest: str) -> DataFrame:
 # Daily orders: one row per purchase day, stored in partitions by purchase
 # month so a micro-batch rewrites a few month folders, not hundreds of days.
 
-def _delivered_months(orders: DataFrame) -> DataFrame:
-    return (orders.where(F.col("order_status") == "delivered")
-            .select(month_label(F.to_date("order_purchase_timestamp")).alias("purchase_month"))
-            .where(F.col("purchase_month").isNotNull()))
-
-
 def daily_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per purchase day: distinct delivered orders, their item lines and line revenue.
 
@@ -171,17 +222,12 @@ def daily_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def maintain_daily_orders(spark: SparkSession, incoming: dict[str, str], dest: str, checkpoint: str, **kw):
     """Keep ``gold/daily_orders`` current from streamed orders and item lines."""
-    def rebuild(months: DataFrame) -> DataFrame:
-        headers = landed(spark, dest, "order_headers")
-        month = month_label(F.to_date("order_purchase_timestamp"))
-        in_months = headers.withColumn("_m", month).join(
-            months.withColumnRenamed("purchase_month", "_m"), "_m", "left_semi").drop("_m")
-        ids = in_months.select("order_id").distinct()
-        days = daily_orders(in_months, landed(spark, dest, "order_items").join(ids, "order_id", "left_semi"))
+    def rebuild(months: list[str]) -> DataFrame:
+        days = daily_orders(landed(spark, dest, "order_headers", months=months),
+                            landed(spark, dest, "order_items", months=months))
         return days.withColumn("purchase_month", month_label(F.col("purchase_date")))
 
-    return maintain(spark, incoming, dest, checkpoint, "purchase_month", _delivered_months, rebuild,
-                    "daily_orders", **kw)
+    return maintain(spark, incoming, dest, checkpoint, "purchase_month", rebuild, "daily_orders", **kw)
 
 
 def read_daily_orders(spark: SparkSession, dest: str) -> DataFrame:
