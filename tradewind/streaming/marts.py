@@ -87,9 +87,10 @@ def landed(spark: SparkSession, dest: str, name: str, months: list[str] | None =
 
 def land_batch(spark: SparkSession, batch: DataFrame, names: list[str], dest: str, batch_id: int) -> list[str]:
     """Store a micro-batch's rows per table and month; return the months written."""
+    writers = writers_for(batch.count())
     headers = batch.where(F.col(TAG) == "order_headers").select("order_headers.*")
     headers = headers.withColumn("_month", _header_month())
-    written = set(_write_batch(headers, dest, "order_headers", batch_id))
+    written = set(_write_batch(headers, dest, "order_headers", batch_id, writers))
     new_headers = headers.select("order_id", "_month").where(F.col("order_id").isNotNull())
     if path_exists(spark, table_path(dest, "bronze", "order_headers")):
         prior = landed(spark, dest, "order_headers", before_batch=batch_id).select("order_id", "_month")
@@ -108,21 +109,27 @@ def land_batch(spark: SparkSession, batch: DataFrame, names: list[str], dest: st
                        .drop("batch", "_month").join(first_seen, "order_id", "left_semi")
                        .join(months_of, "order_id", "inner"))
             resolved = resolved.unionByName(waiting)
-        written |= set(_write_batch(resolved, dest, name, batch_id))
+        written |= set(_write_batch(resolved, dest, name, batch_id, writers))
     return sorted(m for m in written if m != PENDING)
 
 
-# Files per month and micro-batch: rows of one month are spread over this many
-# writers by a hash of the order id, so a month holding most of a batch is
-# still written in parallel, and small batches do not leave a file per month
-# in every task.
-WRITERS_PER_MONTH = 4
+# Rows of one month in one micro-batch are spread over about one writer per
+# this many rows (hashing the order id), capped, so a month holding most of a
+# large batch is still written in parallel while a small batch writes one
+# file per month instead of one per month in every task.
+ROWS_PER_WRITER = 1_000_000
+MAX_WRITERS_PER_MONTH = 256
 
 
-def _write_batch(rows: DataFrame, dest: str, name: str, batch_id: int) -> list[str]:
+def writers_for(n_rows: int) -> int:
+    """Writers per month for a micro-batch of ``n_rows`` rows."""
+    return max(1, min(MAX_WRITERS_PER_MONTH, n_rows // ROWS_PER_WRITER + 1))
+
+
+def _write_batch(rows: DataFrame, dest: str, name: str, batch_id: int, writers: int = 1) -> list[str]:
     """Write one table's rows of a batch; return the months written, observed during the write."""
     cols = SOURCE_SCHEMAS[name].names
-    spread = F.pmod(F.xxhash64("order_id"), F.lit(WRITERS_PER_MONTH))
+    spread = F.pmod(F.xxhash64("order_id"), F.lit(writers))
     seen = Observation(f"months-{name}-{batch_id}-{uuid.uuid4().hex[:8]}")
     path = f"{table_path(dest, 'bronze', name)}/batch={batch_id}"
     (rows.select(*cols, "_month").observe(seen, F.collect_set("_month").alias("months"))
