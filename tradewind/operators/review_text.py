@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 HOLDOUT_BUCKETS = 5
 HASH_FEATURES = 1 << 16
 MIN_DOC_FREQ = 2
-MAX_ITER = 25
+MAX_ITER = 15
 
 
 def holdout_flag(review_id: Column) -> Column:
