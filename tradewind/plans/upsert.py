@@ -20,7 +20,9 @@ after a restart is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import silver
@@ -61,8 +63,7 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
         return
     staging = new_work_dir(spark, "silver-merge")
     kept = current.where(F.col("year_month").isin(months)).join(ids, "order_id", "left_anti")
-    replacement = _stage(spark, kept.unionByName(new_rows), f"{staging}/partitions")
-    written = {r["year_month"] for r in replacement.select("year_month").distinct().collect()}
+    replacement, written = _stage(spark, kept.unionByName(new_rows), f"{staging}/partitions")
     _write_partitions(replacement, path)
     for month in set(months) - written:
         folder = f"{path}/year_month={month if month else NULL_PARTITION}"
@@ -70,9 +71,20 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
     remove_path(spark, staging)
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*silver.ENRICHED_COLUMNS)
+def _stage(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, set[str]]:
+    """Write ``df`` to ``path``; return the staged rows and the months they hold.
+
+    The months are observed during the write, so no second pass is needed.
+    """
+    seen = Observation(f"staged-months-{uuid.uuid4().hex[:8]}")
+    df.observe(seen, F.collect_set("year_month").alias("months")).write.mode("overwrite").parquet(path)
+    staged = spark.read.parquet(path).select(*silver.ENRICHED_COLUMNS)
+    try:
+        months = set(seen.get.get("months") or [])
+    except Exception:
+        # Nothing was observed (no task ran): read the months back instead.
+        months = {r["year_month"] for r in staged.select("year_month").distinct().collect()}
+    return staged, months
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
