@@ -34,7 +34,7 @@ from tradewind.session import new_work_dir
 SKETCH = 128
 WIDTH = 5
 MISSED = 1e-6
-PAIRED_OUTSIDE = 64
+PAIRED_OUTSIDE = 8
 SALTS = 16
 
 
@@ -121,19 +121,21 @@ def _all_salts() -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity. A set asked for by many pairs is dealt over salts."""
-    hubs = pairs.select(F.col("hub").alias("id")).distinct()
-    copies = sets.join(hubs, "id", "left_semi").select(
-        F.col("id").alias("hub"), F.col("shingles").alias("hub_set"), _all_salts().alias("salt"))
-    joined = (pairs.join(sets.select(F.col("id").alias("other"), "shingles"), "other")
-              .withColumn("salt", _salt("other")).join(copies, ["hub", "salt"]))
+    pairs = pairs.withColumn("salt", _salt("other"))
+    hub_sets = pairs.select("hub", "salt").distinct().join(
+        sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
+    joined = pairs.join(sets.select(F.col("id").alias("other"), "shingles"), "other").join(hub_sets, ["hub", "salt"])
     shared = F.size(F.array_intersect("shingles", "hub_set"))
     total = F.size("shingles") + F.size("hub_set") - shared
     return joined.where(100 * shared.cast("long") >= percent * total.cast("long")).select("hub", "other")
 
 
 def _hub_pairs(rows: DataFrame) -> DataFrame:
-    """Each bucket's members with one of them, drawn by hash so that buckets of one group differ in it."""
-    drawn = F.min(F.struct(F.xxhash64("id", "bucket"), "id", "n", "own")).alias("hub")
+    """Each bucket's members with the one that has fewest shingles of its own.
+
+    Hashes decide between equals, so that the buckets of one group differ in it.
+    """
+    drawn = F.min(F.struct("own", F.xxhash64("id", "bucket"), "id", "n")).alias("hub")
     hubs = rows.groupBy("bucket").agg(drawn).select(
         "bucket", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.own").alias("hub_own"))
     return rows.join(hubs, "bucket").where("id != hub")
