@@ -206,7 +206,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = 0.
     (columns ``doc_id`` and ``text``; others are ignored). ``component_id`` is the
     smallest id reachable over links, and ``kept`` marks the document that has it.
     A NULL, empty or blank text has no shingles and no links. Rows that repeat a
-    doc_id repeat in the result. ``similarity`` counts in whole percent.
+    doc_id repeat in the result; a row without one gets its group's id and is kept. ``similarity`` counts in whole percent.
     """
     percent = math.ceil(similarity * 100 - 1e-9)
     folder = new_work_dir(spark, "near-duplicates")
