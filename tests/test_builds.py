@@ -83,3 +83,37 @@ def test_merge_replaces_a_changed_order(spark):
                                       "order_payments": tables["order_payments"].where("order_id = 'o1'")}, dims)
     ids = sorted(r.order_id for r in upsert.silver_snapshot(spark, root).collect())
     assert ids == ["o2", "o3", "o5"]
+
+
+def _batch(tables):
+    return {name: tables[name] for name in ("order_headers", "order_items", "order_payments")}
+
+
+def test_merge_after_a_first_batch_without_delivered_orders(spark):
+    tables, root = five_orders(spark), tempfile.mkdtemp(prefix="tradewind-merge-")
+    canceled = {name: df.where("order_id = 'o4'") for name, df in _batch(tables).items()}
+    upsert.merge_orders(spark, root, canceled, tables)
+    assert upsert.silver_snapshot(spark, root).count() == 0
+    upsert.merge_orders(spark, root, _batch(tables), tables)
+    assert upsert.silver_snapshot(spark, root).count() == silver.enrich_orders_from(tables).count()
+
+
+def test_a_merge_stopped_while_publishing_is_completed_by_the_next(spark, monkeypatch):
+    tables, root = five_orders(spark), tempfile.mkdtemp(prefix="tradewind-merge-")
+    upsert.merge_orders(spark, root, _batch(tables), tables)
+
+    def stopped(replacement, path, emptied):
+        # The month's folder is gone when the merge stops, as in a stopped overwrite.
+        replacement.where("false").drop("year_month").write.mode("overwrite").parquet(f"{path}/year_month=2018-03")
+        raise RuntimeError("stopped")
+
+    one = {name: df.where("order_id = 'o2'") for name, df in _batch(tables).items()}
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_publish", stopped)
+        try:
+            upsert.merge_orders(spark, root, one, tables)
+        except RuntimeError:
+            pass
+    other = {name: df.where("order_id = 'o5'") for name, df in _batch(tables).items()}
+    upsert.merge_orders(spark, root, other, tables)
+    assert upsert.silver_snapshot(spark, root).count() == silver.enrich_orders_from(tables).count()

@@ -94,3 +94,15 @@ def test_preview_and_row_counts(spark):
     assert len(shown) == 10 and len({r.x for r in shown}) == 10
     counts = {r.table_name: r.n_rows for r in row_counts({"a": df, "b": df.limit(3)}).collect()}
     assert counts == {"a": 25, "b": 3}
+
+
+def test_whole_numbers_with_a_zero_fraction_load_as_integers(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("review_id,order_id,review_score\nr1,o1,3.0\n")
+    assert read_csv(spark, str(tmp_path), ORDER_REVIEWS).first().review_score == 3
+
+
+def test_a_file_with_reordered_columns_fails_instead_of_shifting_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("review_id,order_id\n" + "r1,o1\n" * 3)
+    (tmp_path / "b.csv").write_text("order_id,review_id\no2,r2\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path), ORDER_REVIEWS, multiline=False).collect()

@@ -6,7 +6,6 @@ from tradewind.functions.scalars import (
     mean_of,
     month_label,
     percent_rounded,
-    round_half_away,
     whole_days_between,
 )
 
@@ -16,6 +15,5 @@ __all__ = [
     "mean_of",
     "month_label",
     "percent_rounded",
-    "round_half_away",
     "whole_days_between",
 ]

@@ -68,10 +68,5 @@ def percent_rounded(part: Column, whole: Column, places: int = 2) -> Column:
     return (units * sign).cast("double") / F.lit(float(scale))
 
 
-def round_half_away(value: Column, places: int = 2) -> Column:
-    """Round a double half away from zero via its shortest decimal form."""
-    return F.round(value.cast("decimal(38,18)"), places).cast("double")
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

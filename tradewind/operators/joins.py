@@ -1,26 +1,10 @@
-"""Join helpers that keep dimension joins cheap and skew-safe."""
+"""A left join that stays skew-safe on both sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only after a scan proves it has at most this many
-# rows; beyond it the join stays a shuffle join, where adaptive execution can
-# still broadcast from measured sizes or split a skewed partition.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table and bounds what every executor must hold in memory.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` left-joined to ``right`` on ``key`` where ``right`` may hold many rows per key.
 

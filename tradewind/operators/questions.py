@@ -380,6 +380,61 @@ def freight_share_by_lane(lines: DataFrame) -> DataFrame:
     ).withColumn("freight_share", ratio(F.col("freight"), F.col("line_value")))
 
 
+def seller_cancellation_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller, the share of its orders that ended canceled or unavailable.
+
+    ``orders`` and ``items`` are the raw tables. An order counts once for every
+    seller with a line in it; lines of unknown orders do not count.
+    """
+    lost = F.coalesce(F.col("order_status").isin("canceled", "unavailable"), F.lit(False))
+    ended = orders.groupBy("order_id").agg(F.max(lost.cast("int")).alias("lost"))
+    return (
+        items.select("seller_id", "order_id").distinct().join(ended, "order_id")
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("lost").alias("lost_orders"))
+        .withColumn("cancellation_rate", F.col("lost_orders") / F.col("orders"))
+    )
+
+
+def installment_mix_by_state(lines: DataFrame) -> DataFrame:
+    """Per customer state, orders and mean order value at each count of payment installments.
+
+    A missing state and missing installments are groups of their own.
+    ``order_share`` is the group's share of the state's orders.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        F.max("customer_state").alias("customer_state"),
+        F.max("payment_installments").alias("payment_installments"),
+        F.sum("total_item_value").alias("order_value"))
+    mix = per_order.groupBy("customer_state", "payment_installments").agg(
+        F.count(F.lit(1)).alias("orders"), mean_of("order_value").alias("avg_order_value"))
+    of_state = F.sum("orders").over(Window.partitionBy("customer_state"))
+    return mix.select("customer_state", "payment_installments", "orders",
+                      (F.col("orders") / of_state).alias("order_share"), "avg_order_value")
+
+
+def order_payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from the value of their lines, from the raw tables.
+
+    Exact copies of a row count once. Orders known from one table only are
+    compared too, so unpaid, overpaid and orphaned orders all show.
+    """
+    zero = F.lit(0).cast("decimal(38,2)")
+    value = F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))
+    parts = (
+        items.distinct().select("order_id", F.lit(None).cast("string").alias("order_status"),
+                                value.cast("decimal(38,2)").alias("order_value"), zero.alias("paid_value"))
+        .union(payments.distinct().select("order_id", F.lit(None).cast("string"), zero,
+                                          F.coalesce("payment_value", F.lit(0)).cast("decimal(38,2)")))
+        .union(orders.select("order_id", "order_status", zero, zero))
+    )
+    sums = parts.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("order_status").alias("order_status"), F.sum("order_value").cast("decimal(38,2)").alias("order_value"),
+        F.sum("paid_value").cast("decimal(38,2)").alias("paid_value"))
+    difference = (F.col("paid_value") - F.col("order_value")).cast("decimal(38,2)")
+    return sums.withColumn("difference", difference).where(F.col("difference") != 0)
+
+
 def display(df: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Sort a small answer for display."""
     return df.orderBy(*sort_columns(order))

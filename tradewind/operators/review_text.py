@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 HOLDOUT_BUCKETS = 5
 HASH_FEATURES = 1 << 16
 MIN_DOC_FREQ = 2
-MAX_ITER = 15
+# Fitting ends at the tolerance; the step limit only guards against a fit that never settles.
+TOLERANCE = 1e-5
+MAX_ITER = 500
 
 
 def holdout_flag(review_id: Column) -> Column:
@@ -58,7 +60,7 @@ def _fit(examples: DataFrame, label: Column, family: str):
     )
     model = Pipeline(stages=_text_features() + [
         LogisticRegression(featuresCol="features", labelCol="label", family=family,
-                           maxIter=MAX_ITER, regParam=0.01, elasticNetParam=0.0)
+                           maxIter=MAX_ITER, tol=TOLERANCE, regParam=0.01, elasticNetParam=0.0)
     ]).fit(train)
     train.unpersist()
     return model

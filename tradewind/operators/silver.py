@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions import MISSING_MARKERS, month_label, whole_days_between
-from tradewind.operators.joins import broadcast_if_small, left_join_many
+from tradewind.operators.joins import left_join_many
 
 ENRICHED_COLUMNS: tuple[str, ...] = (
     "order_id", "customer_id", "order_status", "purchase_date", "year_month",
@@ -22,11 +22,20 @@ ENRICHED_COLUMNS: tuple[str, ...] = (
     "payment_installments", "payment_value",
 )
 
-# Filled with 0 (numbers) or '' (text) by coerce_and_fill; purchase_date stays NULL.
-FILL_ZERO_COLUMNS: tuple[str, ...] = (
-    "days_to_deliver", "price", "freight_value", "total_item_value",
-    "payment_value", "payment_installments",
+ENRICHED_SCHEMA = (
+    "order_id string, customer_id string, order_status string, purchase_date date, year_month string, "
+    "days_to_deliver bigint, is_late boolean, customer_city string, customer_state string, product_id string, "
+    "seller_id string, price decimal(18,2), freight_value decimal(18,2), total_item_value decimal(19,2), "
+    "product_category_name_english string, seller_city string, seller_state string, payment_type string, "
+    "payment_installments bigint, payment_value decimal(38,2)"
 )
+
+# Filled with 0 (numbers) or '' (text) by coerce_and_fill; purchase_date stays NULL.
+NUMBER_TYPES: dict[str, str] = {
+    "days_to_deliver": "bigint", "price": "decimal(18,2)", "freight_value": "decimal(18,2)",
+    "total_item_value": "decimal(19,2)", "payment_value": "decimal(38,2)", "payment_installments": "bigint",
+}
+FILL_ZERO_COLUMNS: tuple[str, ...] = tuple(NUMBER_TYPES)
 FILL_TEXT_COLUMNS: tuple[str, ...] = (
     "order_id", "customer_id", "order_status", "year_month", "customer_city",
     "customer_state", "product_id", "seller_id", "product_category_name_english",
@@ -78,7 +87,7 @@ def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     names = translation.select("product_category_name", "product_category_name_english")
     return (
         products.select("product_id", "product_category_name")
-        .join(broadcast_if_small(names), "product_category_name", "left")
+        .join(names, "product_category_name", "left")
         .select("product_id", "product_category_name_english")
     )
 
@@ -136,19 +145,17 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     rows; a NULL key matches nothing. ``missing="fill"`` applies
     :func:`coerce_and_fill`; ``missing="keep"`` leaves NULLs.
 
-    The line join is skew-safe (see :func:`left_join_many`): an order with
-    an enormous number of lines is split across tasks rather than handled by
-    one. The payment rollup's own shuffle on order_id is reused by its join.
+    Payments and customers join the orders before the lines do, so the lines
+    are shuffled to the orders once, last, in a skew-safe join (see
+    :func:`left_join_many`): an order with an enormous number of lines is
+    split across tasks.
     """
     if missing not in ("fill", "keep"):
         raise ValueError("missing must be 'fill' or 'keep'")
     lines = order_lines(items, products, translation, sellers)
-    orders_located = clean_orders(orders).join(clean_customers(customers), "customer_id", "left")
-    enriched = (
-        left_join_many(orders_located, lines, "order_id")
-        .join(rollup_payments(payments), "order_id", "left")
-        .select(*ENRICHED_COLUMNS)
-    )
+    orders_paid = clean_orders(orders).join(rollup_payments(payments), "order_id", "left")
+    orders_located = orders_paid.join(clean_customers(customers), "customer_id", "left")
+    enriched = left_join_many(orders_located, lines, "order_id").select(*ENRICHED_COLUMNS)
     return coerce_and_fill(enriched) if missing == "fill" else enriched
 
 
@@ -164,17 +171,23 @@ def enrich_orders_from(tables: dict[str, DataFrame], missing: str = "fill") -> D
 def coerce_and_fill(lines: DataFrame) -> DataFrame:
     """Replace missing values in order lines: numbers 0, the late flag false, text ''.
 
-    One projection, so it fuses into the stage that produced the lines.
-    Values already present are unchanged; purchase_date stays NULL.
+    Number columns and the late flag may arrive as text, as untyped exports
+    have them: text that reads as the column's type is converted, and other text
+    counts as missing. Typed values already present are unchanged; purchase_date
+    stays NULL. One projection, so it fuses into the stage that made the lines.
     """
     out = []
     for name in lines.columns:
         c = F.col(name)
         if name in FILL_ZERO_COLUMNS:
             dtype = lines.schema[name].dataType.simpleString()
+            if dtype == "string":
+                dtype = NUMBER_TYPES[name]
+                whole = F.regexp_replace(F.trim(c), r"\.0+$", "") if dtype == "bigint" else F.trim(c)
+                c = whole.try_cast(dtype)
             c = F.coalesce(c, F.lit(0).cast(dtype))
         elif name == "is_late":
-            c = F.coalesce(c, F.lit(False))
+            c = F.coalesce(c.try_cast("boolean"), F.lit(False))
         elif name in FILL_TEXT_COLUMNS:
             c = F.coalesce(c, F.lit(""))
         out.append(c.alias(name))
@@ -198,15 +211,16 @@ def reviews_as_text(reviews: DataFrame) -> DataFrame:
 
     The score becomes its digits ('' when NULL). The creation time becomes
     'yyyy-MM-dd' when every selected time is a midnight and
-    'yyyy-MM-dd HH:mm:ss' otherwise, 'NaT' when NULL; whether all are
+    'yyyy-MM-dd HH:mm:ss' otherwise, 'NaT' when NULL, in no time zone; whether all are
     midnights is one distributed aggregate read back as a scalar subquery.
     """
     created = F.col("review_creation_date")
+    written = created.cast("string")
     has_clock_time = reviews.select(
-        F.coalesce(F.max(F.when(F.date_format(created, "HH:mm:ss.SSSSSS") != "00:00:00.000000", F.lit(1))), F.lit(0))
+        F.coalesce(F.max(F.when(~written.endswith(" 00:00:00"), F.lit(1))), F.lit(0))
     ).scalar()
-    day_text = F.date_format(created, "yyyy-MM-dd")
-    full_text = F.date_format(created, "yyyy-MM-dd HH:mm:ss")
+    day_text = F.substring_index(written, " ", 1)
+    full_text = F.substring_index(written, ".", 1)
     created_text = F.when(created.isNull(), F.lit("NaT")).when(has_clock_time == 1, full_text).otherwise(day_text)
     return reviews.select(
         F.coalesce(F.col("review_id"), F.lit("")).alias("review_id"),

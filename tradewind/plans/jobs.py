@@ -243,6 +243,22 @@ def freight_share_by_lane(spark: SparkSession, root: str) -> DataFrame:
                              ("-freight_share", "seller_state", "customer_state"))
 
 
+def seller_cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
+    return questions.display(questions.seller_cancellation_rate(
+        read_source(spark, root, "order_headers"), read_source(spark, root, "order_items")),
+        ("-cancellation_rate", "-orders", "seller_id"))
+
+
+def installment_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    mix = questions.installment_mix_by_state(enriched_lines(spark, root, "keep"))
+    return mix.orderBy(F.asc_nulls_last("customer_state"), F.asc_nulls_last("payment_installments"))
+
+
+def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return questions.order_payment_reconciliation(*(
+        read_source(spark, root, name) for name in ("order_headers", "order_items", "order_payments")))
+
+
 def repeat_buyer_rate_by_person(spark: SparkSession, root: str) -> DataFrame:
     return questions.repeat_buyer_rate_by_person(
         silver.clean_orders(read_source(spark, root, "order_headers")),

@@ -15,9 +15,11 @@ from tradewind.operators import gold, silver
 from tradewind.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from tradewind.sources.cleaning import normalize_names, normalize_nulls
 from tradewind.sources.csv import read_csv
-from tradewind.sources.storage import read_table, write_table
+from tradewind.sources.storage import read_table, table_path, write_table
 
 SILVER_TABLES = ("orders_enriched", "reviews_clean")
+# Exports whose text fields hold line breaks; the others can be split within a file.
+MULTILINE_TABLES = ("order_reviews",)
 GOLD_TABLES = ("revenue_metrics", "customer_metrics", "seller_metrics")
 
 
@@ -25,7 +27,7 @@ def load_raw(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read one raw export with its declared schema (CSV or Parquet by extension)."""
     schema = SOURCE_SCHEMAS[name]
     if path.rstrip("/").lower().endswith(".csv"):
-        return read_csv(spark, path, schema, multiline=True)
+        return read_csv(spark, path, schema, multiline=name in MULTILINE_TABLES)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -64,7 +66,8 @@ def read_orders_enriched(spark: SparkSession, root: str) -> DataFrame:
     without a purchase time) is stored as the NULL partition and is restored
     to '' here.
     """
-    stored = read_table(spark, root, "silver", "orders_enriched")
+    path = table_path(root, "silver", "orders_enriched")
+    stored = spark.read.schema(silver.ENRICHED_SCHEMA).parquet(path)
     cols = [F.coalesce(F.col("year_month"), F.lit("")).alias("year_month") if c == "year_month" else F.col(c)
             for c in silver.ENRICHED_COLUMNS]
     return stored.select(*cols)

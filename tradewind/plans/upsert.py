@@ -15,11 +15,13 @@ enrichment gives for it now:
    month left with no rows is replaced by an empty partition.
 
 Merging the same batch twice gives the same table, so a batch replayed
-after a restart is harmless.
+after a restart is harmless. Staged partitions stay beside the table until they
+are published, so a merge stopped while replacing them is completed by the next.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,8 +29,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import silver
 from tradewind.plans.layers import read_orders_enriched
-from tradewind.session import new_work_dir
-from tradewind.sources.storage import path_exists, remove_path, table_path
+from tradewind.sources.storage import list_names, path_exists, read_marker, remove_path, table_path, write_marker
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,6 +48,7 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
     enrichment runs once, inside the staged rewrite of those partitions.
     """
     path = table_path(silver_root, "silver", "orders_enriched")
+    _finish_stopped_merges(spark, silver_root)
     new_rows = _stored_form(silver.enrich_orders(
         batch["order_headers"], dims["customers"], batch["order_items"], dims["products"],
         dims["category_translation"], dims["sellers"], batch["order_payments"], missing="fill"))
@@ -61,14 +63,36 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
     months = [r["year_month"] for r in months_now.union(months_new).distinct().collect()]
     if not months:
         return
-    staging = new_work_dir(spark, "silver-merge")
+    staging = f"{_journal(silver_root)}/{uuid.uuid4().hex}"
     kept = current.where(F.col("year_month").isin(months)).join(ids, "order_id", "left_anti")
     replacement, written = _stage(spark, kept.unionByName(new_rows), f"{staging}/partitions")
+    write_marker(spark, f"{staging}/staged", json.dumps(sorted(set(months) - written)))
+    _publish(replacement, path, set(months) - written)
+    remove_path(spark, staging)
+
+
+def _journal(silver_root: str) -> str:
+    return table_path(silver_root, "silver", "_merges")
+
+
+def _publish(replacement: DataFrame, path: str, emptied: set[str]) -> None:
+    """Replace the staged months, and those that the merge leaves without rows."""
     _write_partitions(replacement, path)
-    for month in set(months) - written:
+    for month in emptied:
         folder = f"{path}/year_month={month if month else NULL_PARTITION}"
         replacement.where(F.lit(False)).drop("year_month").write.mode("overwrite").parquet(folder)
-    remove_path(spark, staging)
+
+
+def _finish_stopped_merges(spark: SparkSession, silver_root: str) -> None:
+    """Publish what an earlier merge staged in full but was stopped from publishing."""
+    for name in list_names(spark, _journal(silver_root)):
+        staging = f"{_journal(silver_root)}/{name}"
+        emptied = read_marker(spark, f"{staging}/staged")
+        if emptied is None or path_exists(spark, f"{staging}/published"):
+            continue
+        staged = spark.read.schema(silver.ENRICHED_SCHEMA).parquet(f"{staging}/partitions")
+        _publish(staged, table_path(silver_root, "silver", "orders_enriched"), set(json.loads(emptied)))
+        write_marker(spark, f"{staging}/published", name)
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, set[str]]:
@@ -78,7 +102,7 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, se
     """
     seen = Observation(f"staged-months-{uuid.uuid4().hex[:8]}")
     df.observe(seen, F.collect_set("year_month").alias("months")).write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path).select(*silver.ENRICHED_COLUMNS)
+    staged = spark.read.schema(silver.ENRICHED_SCHEMA).parquet(path)
     try:
         months = set(seen.get.get("months") or [])
     except Exception:
