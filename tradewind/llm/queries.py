@@ -32,7 +32,7 @@ def _tokenizer(name: str) -> str:
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.RecurrentScorer:
     """The toxicity network, taught by labelled documents outside the held-out fifth."""
     labels = _table(spark, root, "labels").select("doc_id", "toxic").where(f"not ({_held_out(5, 0)})")
-    return toxicity.fit_toxicity(_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(_table(spark, root, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

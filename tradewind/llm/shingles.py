@@ -56,11 +56,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:n]
+    if n <= len(_powers[base]):
+        return _powers[base][:n]
+    steps = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
+    steps[0] = 1
+    made = np.cumprod(steps, dtype=np.uint64)
+    if len(made) == SLICE_BYTES:
+        _powers[base] = made
+    return made[:n]
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

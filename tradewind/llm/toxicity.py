@@ -293,16 +293,23 @@ def _calibrated(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return float(scale), float(w[1] - scale * center)
 
 
-def fit_toxicity(labelled: DataFrame) -> RecurrentScorer:
-    """Train on rows of ``text`` and ``toxic`` (0 or 1): at most TRAIN_DOCUMENTS of each class, by hash."""
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> RecurrentScorer:
+    """Train on labelled documents: at most TRAIN_DOCUMENTS of each class, drawn by a hash of their id.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or
+    1). The draw is made from ids alone, so only drawn texts leave their tasks.
+    """
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(
+        F.max("toxic").cast("int").alias("toxic"))
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     drawn = []
     for kind in sorted(sizes):
-        order = [F.xxhash64("text"), F.col("text")]
-        drawn += rows.where(F.col("toxic") == kind).orderBy(*order).limit(TRAIN_DOCUMENTS).collect()
-    toxic = np.array([row["toxic"] for row in drawn], dtype=np.int64)
-    return train([row["text"] for row in drawn], toxic, (sizes.get(0, 0), sizes.get(1, 0)))
+        ids = known.where(F.col("toxic") == kind).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+        texts = docs.where("text is not null").select("doc_id", "text").join(
+            F.broadcast(ids.limit(TRAIN_DOCUMENTS)), "doc_id").dropDuplicates(["doc_id"])
+        drawn += [(row["text"], kind) for row in texts.orderBy("doc_id").collect()]
+    toxic = np.array([kind for _, kind in drawn], dtype=np.int64)
+    return train([text for text, _ in drawn], toxic, (sizes.get(0, 0), sizes.get(1, 0)))
 
 
 def score_toxicity(docs: DataFrame, net: RecurrentScorer) -> DataFrame:
