@@ -9,12 +9,11 @@ similarity, as concentrated as with independent hash functions, at the cost of
 one pass over a long set and a few over a short one.
 
 Documents with equal sets are joined first and go on as one representative.
-Bands of coordinates then bucket the representatives. A bucket's members are
-compared with one of them on their full sets, and the links found make
-components; only pairs in different components are still open. Where many are,
-as among texts that share a common passage, shingles that one member alone has
-bound its similarity to any other, which rules out most pairs exactly. All pairs
-then left open are compared, so no bucketed pair is lost.
+Bands of coordinates then bucket the representatives. One bit of each coordinate
+tells nearly all bucketed pairs apart that are not similar, such as texts with a
+common passage, so only likely pairs are compared on their full sets. A bucket's
+members are first compared with the most central of them, and the links found make
+components; then all likely pairs left in different components are compared.
 """
 
 from __future__ import annotations
@@ -31,11 +30,12 @@ from tradewind.llm.components import connected_components
 from tradewind.llm.shingles import mix, shingle_sets
 from tradewind.session import new_work_dir
 
-SKETCH = 128
+SKETCH = 256
 WIDTH = 5
 MISSED = 1e-6
-PAIRED_OUTSIDE = 8
 SALTS = 16
+MOST_BROADCAST_IDS = 1 << 22
+SKETCHED = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, bits array<long>"
 
 
 def band_rows(similarity: float, sketch: int = SKETCH, missed: float = MISSED) -> int:
@@ -46,6 +46,15 @@ def band_rows(similarity: float, sketch: int = SKETCH, missed: float = MISSED) -
     return rows
 
 
+def least_equal_bits(similarity: float, sketch: int = SKETCH, missed: float = MISSED) -> int:
+    """Most equal bits to ask for that a pair at ``similarity`` falls short of with probability ``missed`` at most."""
+    equal, below, bits = (1 + similarity) / 2, 0.0, 0
+    while below <= missed:
+        below += math.comb(sketch, bits) * equal ** bits * (1 - equal) ** (sketch - bits)
+        bits += 1
+    return bits - 1
+
+
 def similarity_sketches(sets: list[np.ndarray], size: int = SKETCH) -> np.ndarray:
     """Sketch of each non-empty set of 64-bit hashes: a matrix of one row per set."""
     out = np.full(len(sets) * size, np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -85,16 +94,20 @@ def _sketched(ids: pa.Array, sets: list[np.ndarray], rows: int, bands: int, weig
     sizes = np.array([len(s) for s in sets])
     filled = np.flatnonzero(sizes)
     keys = np.zeros((len(sets), bands), dtype=np.uint64)
+    bits = np.zeros((len(sets), SKETCH // 64), dtype=np.int64)
     if len(filled):
-        parts = similarity_sketches([sets[i] for i in filled])[:, :rows * bands].reshape(len(filled), bands, rows)
+        sketches = similarity_sketches([sets[i] for i in filled])
+        bits[filled] = np.packbits((sketches & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+        parts = sketches[:, :rows * bands].reshape(len(filled), bands, rows)
         keys[filled] = mix((parts * weight).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
     prints = [np.array([mix(s + np.uint64(k)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
               for k in (1, 2)]
     offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, bands, 0))]).astype(np.int32)
     bands_column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[filled].reshape(-1).view(np.int64)))
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array(sizes, pa.int64()), pa.array(prints[0]), pa.array(prints[1]), bands_column],
-        ["doc_id", "n_shingles", "print_a", "print_b", "bands"])
+        [ids, pa.array(sizes, pa.int64()), pa.array(prints[0]), pa.array(prints[1]), bands_column,
+         pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * bits.shape[1], pa.int32()), pa.array(bits.reshape(-1)))],
+        [c.split()[0] for c in SKETCHED.split(", ")])
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,75 +143,83 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * shared.cast("long") >= percent * total.cast("long")).select("hub", "other")
 
 
-def _hub_pairs(rows: DataFrame) -> DataFrame:
-    """Each bucket's members with the one that has fewest shingles of its own.
-
-    Hashes decide between equals, so that the buckets of one group differ in it.
-    """
-    drawn = F.min(F.struct("own", F.xxhash64("id", "bucket"), "id", "n")).alias("hub")
+def _hub_pairs(rows: DataFrame, likely: Column) -> DataFrame:
+    """Each bucket's members with the one that meets most others in all its buckets: the text the group varies least from."""
+    drawn = F.min(F.struct(-F.col("met"), F.xxhash64("id"), "id", "n", "bits")).alias("hub")
     hubs = rows.groupBy("bucket").agg(drawn).select(
-        "bucket", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.own").alias("hub_own"))
-    return rows.join(hubs, "bucket").where("id != hub")
+        "bucket", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.bits").alias("hub_bits"))
+    return rows.join(hubs, (rows["bucket"] == hubs["bucket"]) & (F.col("id") != F.col("hub")) & likely)
 
 
-def _open_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members in different components: those outside its main one with the rest."""
-    left = rows.where("component != main").select(
-        "bucket", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("own").alias("hub_own"),
-        F.col("component").alias("hub_component"))
-    return rows.join(left, "bucket").where("component != hub_component and (component = main or id > hub)")
-
-
-def _still_open(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of buckets with several components, with the main one and the count of members outside it."""
-    rows = rows.select("bucket", "id", "n", "own").join(labels, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    counts = rows.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members")).groupBy("bucket").agg(
-        F.max_by("component", "members").alias("main"), (F.sum("members") - F.max("members")).alias("outside"))
-    return rows.join(counts.where("outside > 0"), "bucket")
+def _open_members(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with the one that has most members there."""
+    rows = rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mains = rows.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members")).groupBy("bucket").agg(
+        F.max_by("component", "members").alias("main"), F.count(F.lit(1)).alias("components"))
+    return rows.join(mains.where("components > 1").drop("components"), "bucket")
 
 
 def _with_own(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Count each member's shingles that no other member of these buckets has."""
-    ids = rows.select("id").distinct()
-    shingles = sets.join(ids, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    single = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("holders"))
-    own = single.where("holders = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    return rows.drop("own").join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0).cast("long")))
+    holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("holders"))
+    own = holders.where("holders = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    return rows.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0).cast("long")))
+
 
+def _open_pairs(rows: DataFrame, likely: Column, percent: int) -> DataFrame:
+    """Likely pairs of a bucket's members in different components: those outside its main one with the rest.
 
-def _links(spark: SparkSession, docs: DataFrame, reps: DataFrame, percent: int, folder: str) -> DataFrame:
+    Shingles that one member alone has bound its similarity to any other.
+    """
+    rows = rows.where(f"100 * (n - own) >= {percent} * n")
+    left = rows.where("component != main").select(
+        F.col("bucket").alias("hub_bucket"), F.col("id").alias("hub"), F.col("n").alias("hub_n"),
+        F.col("own").alias("hub_own"), F.col("bits").alias("hub_bits"), F.col("component").alias("hub_component"))
+    other = F.expr("bucket = hub_bucket and component != hub_component and (component = main or id > hub) and "
+                   f"100 * least(n - own, hub_n - hub_own) >= {percent} * greatest(n + hub_own, hub_n + own)")
+    return rows.join(left, other & likely)
+
+
+def _wanted_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, shingles`` of the documents named. Up to MOST_BROADCAST_IDS ids go to the texts, else texts to them."""
+    wanted = ids.toDF("doc_id").distinct()
+    if wanted.count() <= MOST_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return (docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
+            .mapInArrow(_set_batches, "id long, shingles array<long>"))
+
+
+def _links(spark: SparkSession, docs: DataFrame, reps: DataFrame, similarity: float, folder: str) -> DataFrame:
     """``(id, component)`` of the representatives that link to another one."""
-    members = reps.select("id", "n", F.lit(0).cast("long").alias("own"), F.explode("bands").alias("bucket"))
+    percent = _percent(similarity)
+    members = reps.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    rows = _stored(members.join(shared.select("bucket"), "bucket"), f"{folder}/members")
-    wanted = rows.select(F.col("id").alias("doc_id")).distinct()
-    sets = _stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
-                   .mapInArrow(_set_batches, "id long, shingles array<long>"), f"{folder}/sets")
-    possible = F.expr(f"100 * least(n - own, hub_n - hub_own) >= {percent} * greatest(n + hub_own, hub_n + own)")
-    columns = ["id", "n", "own", "hub", "hub_n", "hub_own"]
-
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = pairs.where(possible).select(F.least("id", "hub").alias("hub"), F.greatest("id", "hub").alias("other"))
-        pairs = _stored(pairs.distinct(), f"{folder}/pairs-{name}")
-        return _stored(_verified(pairs, sets, percent), f"{folder}/links-{name}")
-
-    found = compared(_hub_pairs(rows), "first")
-    labels = connected_components(spark, found, f"{folder}/components-first")
-    rows = _stored(_still_open(rows, labels), f"{folder}/open-first")
-    many = F.col("outside") > PAIRED_OUTSIDE
-    few, rows = rows.where(~many), rows.where(many)
-    if rows.isEmpty():
-        found = found.union(compared(_open_pairs(few), "rest"))
-        return connected_components(spark, found, f"{folder}/components-rest")
-    rows = _with_own(rows, sets).where(f"100 * (n - own) >= {percent} * n")
-    rows = _stored(rows, f"{folder}/own")
-    found = found.union(compared(_hub_pairs(rows).select(columns).union(_open_pairs(few).select(columns)), "second"))
-    labels = connected_components(spark, found, f"{folder}/components-second")
-    found = found.union(compared(_open_pairs(_still_open(rows, labels)), "rest"))
+    rows = _stored(members.join(shared, "bucket"), f"{folder}/buckets")
+    known = rows.groupBy("id").agg(F.sum("members").alias("met")).join(reps.select("id", "n", "bits"), "id")
+    rows = _stored(rows.select("id", "bucket").join(known, "id"), f"{folder}/members")
+    equal = " + ".join(f"bit_count(bits[{k}] ^ hub_bits[{k}])" for k in range(SKETCH // 64))
+    likely = F.expr(f"100 * least(n, hub_n) >= {percent} * greatest(n, hub_n) "
+                    f"and {equal} <= {SKETCH - least_equal_bits(percent / 100)}")
+
+    def candidates(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = pairs.select(F.least("id", "hub").alias("hub"), F.greatest("id", "hub").alias("other"))
+        return _stored(pairs.distinct(), f"{folder}/pairs-{name}")
+
+    pairs = candidates(_hub_pairs(rows, likely), "first")
+    sets = _stored(_wanted_sets(docs, pairs.select(F.explode(F.array("hub", "other")))), f"{folder}/sets-first")
+    found = _stored(_verified(pairs, sets, percent), f"{folder}/links-first")
+    rows = _stored(_open_members(rows, connected_components(spark, found, f"{folder}/components-first")), f"{folder}/open")
+    sets = _stored(_wanted_sets(docs, rows.select("id")), f"{folder}/sets-rest")
+    pairs = candidates(_open_pairs(_with_own(rows, sets), likely, percent), "rest")
+    found = found.union(_stored(_verified(pairs, sets, percent), f"{folder}/links-rest"))
     return connected_components(spark, found, f"{folder}/components-rest")
 
 
+def _percent(similarity: float) -> int:
+    return math.ceil(similarity * 100 - 1e-9)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``similarity`` on five-word shingles.
 
@@ -208,23 +229,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = 0.
     A NULL, empty or blank text has no shingles and no links. Rows that repeat a
     doc_id repeat in the result; a row without one gets its group's id and is kept. ``similarity`` counts in whole percent.
     """
-    percent = math.ceil(similarity * 100 - 1e-9)
     folder = new_work_dir(spark, "near-duplicates")
     rows = band_rows(similarity)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = _stored(docs.mapInArrow(
-        _sketch_batches(rows), "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>"),
-        f"{folder}/sketches")
+    sketches = _stored(docs.mapInArrow(_sketch_batches(rows), SKETCHED), f"{folder}/sketches")
     same = ["n_shingles", "print_a", "print_b"]
     groups = _stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min(F.struct("doc_id", "bands")).alias("first"), F.count(F.lit(1)).alias("copies")), f"{folder}/groups")
-    reps = groups.select(F.col("first.doc_id").alias("id"), F.col("n_shingles").alias("n"), F.col("first.bands").alias("bands"))
-    labels = _links(spark, docs, reps, percent, folder)
+        F.min(F.struct("doc_id", "bands", "bits")).alias("first"), F.count(F.lit(1)).alias("copies")), f"{folder}/groups")
+    reps = groups.select(F.col("first.doc_id").alias("id"), F.col("n_shingles").alias("n"), "first.bands", "first.bits")
+    labels = _links(spark, docs, reps, similarity, folder)
     named = groups.select(*same, F.col("first.doc_id").alias("id"), "copies").join(labels, "id", "left").where(
         "copies > 1 or component is not null").select(*same, F.coalesce("component", "id").alias("component"))
     named = named.withColumn("salt", _all_salts())
     component = F.coalesce("component", "doc_id")
-    return (sketches.drop("bands").withColumn("salt", _salt("doc_id"))
+    return (sketches.drop("bands", "bits").withColumn("salt", _salt("doc_id"))
             .join(named, [*same, "salt"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
