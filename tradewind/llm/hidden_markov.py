@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,8 +192,9 @@ class HiddenMarkov:
         return HiddenMarkov(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def _expect_batches(model: HiddenMarkov, vocabulary: Vocabulary):
+def _expect_batches(model: HiddenMarkov, shared: Broadcast[Vocabulary]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
         total = np.zeros((len(model.emits) + STATES + 1, STATES))
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0), GROUP_BYTES // 8):
@@ -208,10 +209,10 @@ def _expect_batches(model: HiddenMarkov, vocabulary: Vocabulary):
     return run
 
 
-def _score_batches(model: HiddenMarkov, vocabulary: Vocabulary):
-    near_log = np.append(np.log10(vocabulary.counts + 1.0), 0.0)
-
+def _score_batches(model: HiddenMarkov, shared: Broadcast[Vocabulary]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
+        near_log = np.append(np.log10(vocabulary.counts + 1.0), 0.0)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(2), GROUP_BYTES):
@@ -274,15 +275,16 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: str) -> DataFram
         F.sum("n").alias("n"), F.min("class").alias("class")).write.parquet(f"{folder}/counts")
     counts = spark.read.schema("word long, n long, class int").parquet(f"{folder}/counts")
     vocabulary = _vocabulary(counts)
+    shared = spark.sparkContext.broadcast(vocabulary)
     model = HiddenMarkov.drawn(vocabulary.unigram)
     columns = [f"s{k}" for k in range(STATES)]
     for _ in range(ITERATIONS if vocabulary.n_tokens else 0):
-        expected = taught.mapInArrow(_expect_batches(model, vocabulary), "place long, " + ", ".join(f"{c} double" for c in columns))
+        expected = taught.mapInArrow(_expect_batches(model, shared), "place long, " + ", ".join(f"{c} double" for c in columns))
         expected = expected.groupBy("place").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
         total = np.zeros((len(model.emits) + STATES + 1, STATES))
         total[expected["place"]] = expected[columns]
         model = model.updated(total, vocabulary.unigram)
-    docs.mapInArrow(_score_batches(model, vocabulary), SCORED).write.parquet(f"{folder}/scored")
+    docs.mapInArrow(_score_batches(model, shared), SCORED).write.parquet(f"{folder}/scored")
     scored = spark.read.schema(SCORED).parquet(f"{folder}/scored")
     rest = scored.select("row", F.explode("rest").alias("word")).join(counts.select("word", "n"), "word").groupBy("row").agg(
         F.count(F.lit(1)).alias("far_known"), F.sum(F.log10(F.col("n") + 1)).alias("far_log"))
