@@ -10,6 +10,9 @@ probability comes from its count in the corpus and does not depend on the state,
 so any number of distinct words can be scored: the counts of the ``NEAR_WORDS``
 most frequent words go to the tasks, the others are joined. Words are identified
 by 64-bit hashes.
+
+Texts are read twice, to count words and to store each text as the numbers of what
+the states emit, two bytes a token. Every training step and the scores read those.
 """
 
 from __future__ import annotations
@@ -28,13 +31,14 @@ from tradewind.session import new_work_dir
 
 STATES = 8
 SYMBOLS = 1 << 15
-NEAR_WORDS = 1 << 20
+NEAR_WORDS = 1 << 18
 CLASSES = 1 << 10
 ITERATIONS = 4
 SEGMENT = 256
-GROUP_BYTES = 16 << 20
+COUNTED_BYTES, TAUGHT_BYTES, SCORED_BYTES = 4 << 20, 1 << 20, 8 << 20
 END = np.uint64(0x5BD1E995C0FFEE11)
-SCORED = "row long, doc_id long, held_out boolean, n_tokens long, near_known long, near_log double, model_log double, rest array<long>"
+ENCODED = ("row long, doc_id long, held_out boolean, n_tokens long, near_known long, near_log double, "
+           "class_log double, emitted binary, rest array<long>")
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,7 +71,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return distinct, np.bincount(at, counts).astype(np.int64), classes[first]
 
     for batch in batches:
-        for _, _, data, offsets in text_slices(batch.column(0), GROUP_BYTES // 4):
+        for _, _, data, offsets in text_slices(batch.column(0), COUNTED_BYTES):
             hashes, classes, _ = _tokens(data, offsets)
             distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             parts.append((distinct, counts, classes[first]))
@@ -102,7 +106,7 @@ class Vocabulary:
         self.class_log = np.log10(class_tokens + class_words + 1.0)
         self.unigram = np.concatenate([self.counts[frequent], class_tokens + 0.5]).astype(float)
         self.unigram /= self.unigram.sum()
-        self.bits = max(1, min(22, len(words).bit_length() + 1))
+        self.bits = len(words).bit_length() + 1
         firsts = np.arange(1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits)
         self.starts = np.append(np.searchsorted(self.words, firsts), len(words))
         self.longest = int(np.diff(self.starts).max()) if len(words) else 0
@@ -192,51 +196,59 @@ class HiddenMarkov:
         return HiddenMarkov(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def _expect_batches(model: HiddenMarkov, shared: Broadcast[Vocabulary]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        total = np.zeros((len(model.emits) + STATES + 1, STATES))
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), GROUP_BYTES // 8):
-                hashes, classes, bounds = _tokens(data, offsets)
-                cuts = [np.arange(a, b, SEGMENT) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                symbols = vocabulary.symbols(vocabulary.find(hashes), classes)
-                total += model.expected(symbols, np.append(np.concatenate(cuts), bounds[-1]))
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used)] + [pa.array(total[used, k]) for k in range(STATES)],
-                                         ["place"] + [f"s{k}" for k in range(STATES)])
-
-    return run
-
-
-def _score_batches(model: HiddenMarkov, shared: Broadcast[Vocabulary]):
+def _encode_batches(shared: Broadcast[Vocabulary]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         near_log = np.append(np.log10(vocabulary.counts + 1.0), 0.0)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column(2), GROUP_BYTES):
+            for first, end, data, offsets in text_slices(batch.column(2), COUNTED_BYTES):
                 hashes, classes, bounds = _tokens(data, offsets)
                 found = vocabulary.find(hashes)
                 symbols = vocabulary.symbols(found, classes)
                 token_log = near_log[found]
-                classed = symbols >= vocabulary.n_frequent
-                model_log = np.where(classed, token_log - vocabulary.class_log[classes], 0.0)
+                class_log = np.where(symbols >= vocabulary.n_frequent, token_log - vocabulary.class_log[classes], 0.0)
                 sums = lambda values: np.add.reduceat(values, bounds[:-1])
                 far = np.flatnonzero(found < 0)
                 rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(far, bounds), pa.int32()),
                                                 pa.array(hashes[far].view(np.int64)))
+                emitted = pa.Array.from_buffers(pa.large_binary(), end - first, [
+                    None, pa.py_buffer(bounds * 2), pa.py_buffer(symbols.astype("<u2"))]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + end - first)), batch.column(0).slice(first, end - first),
                      batch.column(1).slice(first, end - first), pa.array(np.diff(bounds)),
                      pa.array(sums((found >= 0).astype(np.int64))), pa.array(sums(token_log)),
-                     pa.array(model.log10(symbols, bounds) + sums(model_log)), rest],
-                    [c.split()[0] for c in SCORED.split(", ")])
+                     pa.array(sums(class_log)), emitted, rest],
+                    [c.split()[0] for c in ENCODED.split(", ")])
                 row += end - first
 
     return run
 
 
+def _expect_batches(model: HiddenMarkov):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(model.emits) + STATES + 1, STATES))
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0), TAUGHT_BYTES):
+                bounds = (offsets // 2).tolist()
+                cuts = [np.arange(a, b, SEGMENT) for a, b in zip(bounds, bounds[1:])]
+                total += model.expected(data.view("<u2"), np.append(np.concatenate(cuts), bounds[-1]))
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used)] + [pa.array(total[used, k]) for k in range(STATES)],
+                                         ["place"] + [f"s{k}" for k in range(STATES)])
+
+    return run
+
+
+def _model_log(model: HiddenMarkov):
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            logs = [model.log10(data.view("<u2"), offsets // 2) for _, _, data, offsets in text_slices(part, SCORED_BYTES)]
+            yield pa.array(np.concatenate(logs) if logs else np.zeros(0))
+
+    return F.arrow_udf(run, "double")
+
+
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     """Totals of all words, and the most frequent ones as far as NEAR_WORDS go."""
     level = F.floor(F.log2("n") * 8).cast("int")
@@ -275,22 +287,23 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: str) -> DataFram
         F.sum("n").alias("n"), F.min("class").alias("class")).write.parquet(f"{folder}/counts")
     counts = spark.read.schema("word long, n long, class int").parquet(f"{folder}/counts")
     vocabulary = _vocabulary(counts)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    docs.mapInArrow(_encode_batches(spark.sparkContext.broadcast(vocabulary)), ENCODED).write.parquet(f"{folder}/encoded")
+    encoded = spark.read.schema(ENCODED).parquet(f"{folder}/encoded")
     model = HiddenMarkov.drawn(vocabulary.unigram)
     columns = [f"s{k}" for k in range(STATES)]
     for _ in range(ITERATIONS if vocabulary.n_tokens else 0):
-        expected = taught.mapInArrow(_expect_batches(model, shared), "place long, " + ", ".join(f"{c} double" for c in columns))
+        expected = encoded.where("not held_out").select("emitted").mapInArrow(
+            _expect_batches(model), "place long, " + ", ".join(f"{c} double" for c in columns))
         expected = expected.groupBy("place").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
         total = np.zeros((len(model.emits) + STATES + 1, STATES))
         total[expected["place"]] = expected[columns]
         model = model.updated(total, vocabulary.unigram)
-    docs.mapInArrow(_score_batches(model, shared), SCORED).write.parquet(f"{folder}/scored")
-    scored = spark.read.schema(SCORED).parquet(f"{folder}/scored")
-    rest = scored.select("row", F.explode("rest").alias("word")).join(counts.select("word", "n"), "word").groupBy("row").agg(
+    rest = encoded.select("row", F.explode("rest").alias("word")).join(counts.select("word", "n"), "word").groupBy("row").agg(
         F.count(F.lit(1)).alias("far_known"), F.sum(F.log10(F.col("n") + 1)).alias("far_log"))
     base = math.log10(vocabulary.n_tokens + vocabulary.n_words + 1)
     far_log, far_known = F.coalesce("far_log", F.lit(0.0)), F.coalesce("far_known", F.lit(0))
-    return scored.drop("rest").join(rest, "row", "left").select(
+    scored = encoded.withColumn("model_log", _model_log(model)("emitted") + F.col("class_log")).drop("rest", "emitted")
+    return scored.join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("near_known") + far_known).alias("n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
         (F.col("near_log") + far_log - F.col("n_tokens") * base).alias("base_score"),

@@ -29,10 +29,10 @@ _powers = {_BASE: np.ones(1, dtype=np.uint64), _INVERSE: np.ones(1, dtype=np.uin
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES
                 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into slices ``(first row, end row, bytes, text offsets)``; NULL is empty."""
-    column = column.cast(pa.large_string())
+    """Cut a string or binary column into slices ``(first row, end row, bytes, text offsets)``; NULL is empty."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     _, offset_buffer, data_buffer = column.buffers()
     if not len(column):
         return
