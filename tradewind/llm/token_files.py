@@ -2,8 +2,8 @@
 
 Documents are encoded in ascending id order and their ids packed, end to end,
 into sequences of fixed length. A file is an Arrow stream whose batches hold two
-fixed-size-list columns: ``ids`` (unsigned 32-bit) and ``mask`` (false where the
-last sequence is padded). Memory-mapped, any sequence or run of ids is a view of
+fixed-size-list columns: ``ids`` (unsigned, of 16 bits where the vocabulary fits, else
+32) and ``mask`` (false where the last sequence is padded). Memory-mapped, any sequence or run of ids is a view of
 the file. An index table tells where each document lies.
 
 Each task writes its own files under names never used before and reports them in
@@ -13,14 +13,15 @@ the index, so files of a retried task are simply not referred to.
 from __future__ import annotations
 
 import functools
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,38 +30,61 @@ from tokenizers import Tokenizer
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
 FILE_SEQUENCES = 8192
-CACHED_PIECES = 400_000
-END = b"\0\0\0\0"
-# How byte-level BPE splits a text into the pieces that it encodes one by one.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+CACHED_WORDS = 800_000
+# How byte-level vocabularies write a space.
+SPACE = "Ġ"
+# Byte-level BPE never joins a space before a word with what stands before it.
+WORD_STARTS = re.compile(r" (?=\S)")
+NOT_BEFORE_WORD = re.compile(r" (?!\S)")
 INDEX = "doc_id long, part int, file_no int, file string, first long, n_tokens long"
 
 
-class PieceEncoder:
-    """A byte-level BPE tokenizer that remembers the ids of pieces it has met."""
+class WordEncoder:
+    """A byte-level BPE tokenizer that remembers the ids of words it has met after a space."""
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.split = regex.compile(PIECES).findall
+        self.code = "H" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "I"
+        self.kind = np.dtype(self.code)
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.starts_word[[number for piece, number in vocabulary.items() if piece.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array(self.code, coded.ids).tobytes()
+                for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: those without a space as one text, which the ids that start with a space divide again."""
+        spaced = [word for word in words if " " in word]
+        self.known.update(zip(spaced, self._ids([" " + word for word in spaced])))
+        plain = [word for word in words if " " not in word]
+        joined = self._ids(["".join([" " + word for word in plain])])[0]
+        size = self.kind.itemsize
+        cuts = (np.flatnonzero(self.starts_word[np.frombuffer(joined, self.kind)]) * size).tolist() + [len(joined)]
+        self.known.update(zip(plain, [joined[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [None if any(s in text for s in self.special) else self.split(text) for text in texts]
-        if len(self.known) > CACHED_PIECES:
+        """Ids of each text as unsigned integers of this encoder's ``kind``."""
+        if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list({piece for pieces in split if pieces for piece in pieces} - self.known.keys())
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, "<u4").tobytes()
-        whole = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return [whole(text) if pieces is None else b"".join([self.known[p] for p in pieces])
-                for text, pieces in zip(texts, split)]
+        first, others = [], []
+        for text in texts:
+            words = [text]
+            if not any(s in text for s in self.special):
+                words = WORD_STARTS.split(text) if NOT_BEFORE_WORD.search(text) else text.split(" ")
+            first.append(words[0])
+            others.append(words[1:])
+        self._learn(list(set().union(*others) - self.known.keys()))
+        ids = self.known.__getitem__
+        return [start + b"".join(map(ids, words)) for start, words in zip(self._ids(first), others)]
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    return WordEncoder(tokenizer_json)
 
 
 def _open(folder: str) -> tuple[pa.fs.FileSystem, str]:
@@ -70,20 +94,21 @@ def _open(folder: str) -> tuple[pa.fs.FileSystem, str]:
 class SequenceWriter:
     """Packs ids into sequences and writes them to one stream file."""
 
-    def __init__(self, fs: pa.fs.FileSystem, path: str, length: int) -> None:
-        self.length, self.rest, self.written = length, b"", 0
-        kinds = [("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length))]
+    def __init__(self, fs: pa.fs.FileSystem, path: str, length: int, kind: np.dtype) -> None:
+        self.length, self.kind, self.rest, self.written = length, kind, b"", 0
+        kinds = [("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))]
         self.schema = pa.schema(kinds)
         self.sink = fs.open_output_stream(path)
         self.stream = pa.ipc.new_stream(self.sink, self.schema)
 
     def add(self, ids: bytes) -> None:
         self.rest += ids
-        size = 4 * self.length * BATCH_SEQUENCES
+        size = self.kind.itemsize * self.length * BATCH_SEQUENCES
         if len(self.rest) >= size:
             whole = len(self.rest) // size * size
             for at in range(0, whole, size):
-                self._batch(np.frombuffer(self.rest, "<u4", size // 4, at), size // 4)
+                ids = np.frombuffer(self.rest, self.kind, self.length * BATCH_SEQUENCES, at)
+                self._batch(ids, len(ids))
             self.rest = self.rest[whole:]
 
     def _batch(self, ids: np.ndarray, filled: int) -> None:
@@ -94,8 +119,8 @@ class SequenceWriter:
 
     def close(self) -> None:
         if self.rest:
-            ids = np.frombuffer(self.rest, "<u4")
-            padded = np.zeros(-(-len(ids) // self.length) * self.length, "<u4")
+            ids = np.frombuffer(self.rest, self.kind)
+            padded = np.zeros(-(-len(ids) // self.length) * self.length, self.kind)
             padded[:len(ids)] = ids
             self._batch(padded, len(ids))
         self.stream.close()
@@ -118,9 +143,9 @@ def _write_batches(tokenizer_json: str, folder: str, length: int):
                             writer.close()
                         file_no, at = file_no + 1, 0
                         name = f"part-{part:05d}-{file_no:04d}-{uuid.uuid4().hex}.arrows"
-                        writer = SequenceWriter(fs, f"{base}/{name}", length)
-                    writer.add(ids + END)
-                    rows.append((doc_id, part, file_no, name, at, len(ids) // 4 + 1))
+                        writer = SequenceWriter(fs, f"{base}/{name}", length, encoder.kind)
+                    writer.add(ids + bytes(encoder.kind.itemsize))
+                    rows.append((doc_id, part, file_no, name, at, len(ids) // encoder.kind.itemsize + 1))
                     at += rows[-1][-1]
                 yield _index_batch(rows)
         if writer:
@@ -140,7 +165,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
     """Encode ``docs`` (``doc_id``, ``text``) into token files under ``folder``; returns their index.
 
     Documents follow each other by ascending doc_id, NULL first and repeated ids
-    by text, each ended by id 0. A NULL text is empty. The tokenizer file is read
+    by a hash of their text, each ended by id 0. A NULL text is empty. The tokenizer file is read
     once here and sent to the tasks. The index, stored as ``index`` in the folder,
     has per document its file, the position of its first id there and its ids.
     """
@@ -149,7 +174,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
     fs, base = _open(folder)
     fs.create_dir(base, recursive=True)
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-               .repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text"))
+               .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text")))
     ordered.mapInArrow(_write_batches(tokenizer_json, folder, length), INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
@@ -195,7 +220,7 @@ def _read_batches(folder: str):
                     name, tokens = file, TokenFile(folder, file)
                 crc = 0
                 for view in tokens.run(first, count):
-                    crc = zlib.crc32(view, crc)
+                    crc = zlib.crc32(view.astype("<u4"), crc)
                 sums.append(crc)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, pa.int64())],
                                              [*batch.schema.names, "ids_crc32"])
@@ -207,7 +232,7 @@ def token_file_digest(index: DataFrame, folder: str) -> DataFrame:
     """Read the token files back: per document ``doc_id, start, n_tokens, ids_crc32``.
 
     ``start`` counts the ids of all documents before it, ``ids_crc32`` is taken over
-    its ids, the end id included, as they lie in the file.
+    its ids as 32-bit integers, the end id included.
     """
     files = index.groupBy("part", "file_no").agg(F.sum("n_tokens").alias("ids"))
     before = Window.orderBy("part", "file_no").rowsBetween(Window.unboundedPreceding, -1)
