@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import sources
-from tradewind.operators import approx, gold, kpis, narrative, quality, questions, review_text, silver
+from tradewind.operators import approx, cities, gold, kpis, narrative, quality, questions, review_text, silver
 from tradewind.plans import layers, refresh
 from tradewind.schemas import SOURCE_TABLES
 from tradewind.session import new_work_dir
@@ -334,6 +334,11 @@ def order_validation(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy("order_id", "reason").agg(F.sum("copies").cast("bigint").alias("n_rows"))
 
 
+def canonical_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Every city spelling of customers and sellers with the one to use instead."""
+    return cities.canonical_cities(read_source(spark, root, "customers"), read_source(spark, root, "sellers"))
+
+
 # Approximate answers
 
 def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
