@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -58,6 +59,33 @@ def test_line_links_equal_brute_force(spark):
     assert line_dedup.near_duplicate_lines(spark, docs.where("false")).count() == 0
 
 
+def test_long_lines_link_with_a_share_of_their_words_changed(spark):
+    draw = random.Random(4)
+    vocabulary = ["".join(draw.choices("abcdefghijklmno", k=draw.randint(1, 11))) for _ in range(150)] + ["é", "語", "本の"]
+    lines = []
+    for size in (9, 10, 19, 30, 65, 66, 140, 400):
+        base = draw.choices(vocabulary, k=size)
+        for edits in (0, 1, 2, size // 10, size // 10 + 1, size // 7):
+            words = list(base)
+            for _ in range(edits):
+                at = draw.randrange(len(words) + 1)
+                words[at:at + draw.randint(0, 1)] = draw.choice([[], ["replacement"], draw.choices(vocabulary, k=1)])
+            lines.append(" ".join(words))
+    lines += [lines[30].replace(" ", "", 1), lines[30].replace(" ", "  ", 3), "語" * 40 + "本", "語" * 38 + "の本"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = line_dedup.near_duplicate_lines(spark, docs).collect()
+    split = {line: re.findall("[語本の]|[^ 語本の]+", line) for line in lines}
+    degree = Counter()
+    for a in split:
+        for b in split:
+            allowed = max(len(split[a]), len(split[b])) // 10
+            degree[a] += a != b and (0 < allowed >= distance(split[a], split[b])
+                                     or min(len(a), len(b)) >= 20 and abs(len(a) - len(b)) < 3 and distance(a, b) <= 2)
+    first = {line: k for k, line in reversed(list(enumerate(lines)))}
+    assert {r.doc_id: r.n_links for r in got} == {k: degree[line] for line, k in first.items()}
+    assert sum(degree.values()) > 60
+
+
 def test_vector_search_recall_ties_and_unusable_vectors(spark):
     points = np.random.default_rng(3).standard_normal((1500, 16)) * np.linspace(0.5, 2, 1500)[:, None]
     rows = [(k, v.tolist()) for k, v in enumerate(points)] + [(1500 + k, points[40].tolist()) for k in range(30)]
