@@ -86,6 +86,24 @@ def test_long_lines_link_with_a_share_of_their_words_changed(spark):
     assert sum(degree.values()) > 60
 
 
+@pytest.mark.parametrize("broadcast", [2, 10_000])
+def test_repeated_lines_are_traced_to_all_documents_and_removed(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(line_dedup, "MOST_BROADCAST_LINES", broadcast)
+    notice, near = "All rights reserved by the owner.", "All rights reserved by the owners"
+    texts = {7: f"one\n{notice}\n\ntwo", 3: f"\n{near}\nthree\n{notice}\nthree", 5: notice, 9: None, 4: "", 8: f"{notice}\none\né"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    members = line_dedup.line_membership(spark, docs)
+    rows = members.collect()
+    assert sorted((r.doc_id, r.place, r.times, r.occurrences, r.n_links, r.kept) for r in rows) == [
+        (3, 1, 1, 1, 1, True), (3, 2, 2, 2, 0, True), (3, 3, 1, 4, 1, False), (5, 0, 1, 4, 1, False),
+        (7, 0, 1, 2, 0, True), (7, 1, 1, 4, 1, False), (7, 3, 1, 1, 0, True), (8, 0, 1, 4, 1, False),
+        (8, 1, 1, 2, 0, False), (8, 2, 1, 1, 0, True)]
+    assert len({r.class_id for r in rows}) == 5
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs, members).collect()}
+    assert left == {7: "one\n\ntwo", 3: f"\n{near}\nthree", 5: "", 9: None, 4: "", 8: "é"}
+    assert line_dedup.line_membership(spark, docs.where("false")).count() == 0
+
+
 def test_vector_search_recall_ties_and_unusable_vectors(spark):
     points = np.random.default_rng(3).standard_normal((1500, 16)) * np.linspace(0.5, 2, 1500)[:, None]
     rows = [(k, v.tolist()) for k, v in enumerate(points)] + [(1500 + k, points[40].tolist()) for k in range(30)]

@@ -52,8 +52,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct line of the documents with its class of near duplicates."""
-    return line_dedup.near_duplicate_lines(spark, _table(spark, root, "documents"))
+    """Every document's distinct lines with their classes of near duplicates, and which of them stay."""
+    return line_dedup.line_membership(spark, _table(spark, root, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
