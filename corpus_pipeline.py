@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which is stored
 before the next stage reads it. ``root`` holds the tables that stages learn from or
-compare with. All stages but the last return the columns of ``documents``.
+compare with. All stages but the last return the columns of ``documents``; the mix adds
+``mix_copy``, which tells the copies of a document apart.
 """
 
 from __future__ import annotations
@@ -10,10 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradewind.llm import contamination, near_dedup, queries, source_mix, token_files, toxicity
 from tradewind.session import new_work_dir
 
+ORDER_SEED = 29
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity network does not reject."""
@@ -33,14 +37,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated to the sources' target weights, in random order."""
-    return source_mix.mix_sources(docs).select(docs.columns)
+    return source_mix.mix_sources(docs).select(*docs.columns, "mix_copy")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token files of all documents, described as read back."""
+    """Token files of all documents in random order, each copy at a place of its own, described as read back."""
     folder = new_work_dir(spark, "pipeline-tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_files.token_file_digest(token_files.write_token_files(spark, docs, tokenizer, folder), folder)
+    order = F.xxhash64(F.lit(ORDER_SEED), "mix_copy", "doc_id", "text")
+    index = token_files.write_token_files(spark, docs, tokenizer, folder, order=order)
+    return token_files.token_file_digest(index, folder)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tradewind.llm import hash_forest, hidden_markov, line_dedup, token_files
 from tradewind.session import new_work_dir
 
@@ -183,3 +184,15 @@ def test_token_files_give_back_every_id(spark):
     assert len(ids) == len(mask) == 64 and mask.all()
     assert token_files.token_file_digest(
         token_files.write_token_files(spark, docs.where("false"), path, f"{folder}-none"), f"{folder}-none").count() == 0
+
+
+def test_training_files_hold_the_mix_in_random_order(spark):
+    rows = [(k, f"text {k}", "small" if k < 10 else "large") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    written = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    ids = [r.doc_id for r in written]
+    assert Counter(ids) == Counter(r.doc_id for r in mixed.collect())
+    copies = sum(n - 1 for n in Counter(ids).values())
+    assert copies > 40 and sum(a == b for a, b in zip(ids, ids[1:])) < copies / 10
+    assert 0.4 < sum(a < b for a, b in zip(ids, ids[1:])) / len(ids) < 0.6

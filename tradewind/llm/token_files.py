@@ -1,6 +1,6 @@
 """Token ids in Arrow stream files of equal-length sequences.
 
-Documents are encoded in ascending id order and their ids packed, end to end,
+Documents are encoded in ascending id order, or another that is asked for, and their ids packed, end to end,
 into sequences of fixed length. A file is an Arrow stream whose batches hold two
 fixed-size-list columns: ``ids`` (unsigned, of 16 bits where the vocabulary fits, else
 32) and ``mask`` (false where the last sequence is padded). Memory-mapped, any sequence or run of ids is a view of
@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -161,11 +161,12 @@ def _index_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str, folder: str,
-                      length: int = SEQUENCE) -> DataFrame:
+                      length: int = SEQUENCE, order: Column | None = None) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) into token files under ``folder``; returns their index.
 
-    Documents follow each other by ascending doc_id, NULL first and repeated ids
-    by a hash of their text, each ended by id 0. A NULL text is empty. The tokenizer file is read
+    Documents follow each other by ascending ``order``, a column of ``docs`` or made of
+    them that a rerun computes alike, then by doc_id, NULL first and repeated ids
+    by a hash of their text, each ended by id 0. Without ``order`` doc_id comes first. A NULL text is empty. The tokenizer file is read
     once here and sent to the tasks. The index, stored as ``index`` in the folder,
     has per document its file, the position of its first id there and its ids.
     """
@@ -173,8 +174,11 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
         tokenizer_json = source.read()
     fs, base = _open(folder)
     fs.create_dir(base, recursive=True)
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-               .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text")))
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    keys = ["doc_id", F.xxhash64("text")]
+    if order is not None:
+        columns, keys = [*columns, order.alias("place")], ["place", *keys]
+    ordered = docs.select(columns).repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     ordered.mapInArrow(_write_batches(tokenizer_json, folder, length), INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
