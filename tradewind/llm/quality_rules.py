@@ -98,7 +98,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     measured = split.select(
         "doc_id", n_words.alias("n_words"),
         F.length(F.array_join("_words", "")).alias("word_chars"),
-        F.regexp_count("_text", F.lit(r"\p{L}")).alias("n_letters"),
+        (F.length("_text") - F.length(F.regexp_replace("_text", r"\p{L}+", ""))).alias("n_letters"),
         F.regexp_count("_text", F.lit("[#*$%&|<>]")).alias("n_symbols"),
         F.size("_lines").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),

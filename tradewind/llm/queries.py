@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import (contamination, hash_forest, hidden_markov, language_id, line_dedup, near_dedup, source_mix,
-                           token_counts, token_files, toxicity)
+from tradewind.llm import (contamination, hash_forest, hidden_markov, language_id, line_dedup, near_dedup, quality_rules,
+                           source_mix, token_counts, token_files, toxicity)
 from tradewind.session import new_work_dir
 
 
@@ -91,3 +91,12 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     index = token_files.write_token_files(
         spark, _table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), folder)
     return token_files.token_file_digest(index, folder)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's measurements, failed rules and verdict under the newest policy."""
+    judged = quality_rules.apply_policy(quality_rules.quality_ledger(_table(spark, root, "documents")))
+    base = quality_rules.rule_mask(quality_rules.BASE_RULES)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (F.col("failures").bitwiseAND(base) != 0).alias("base_failed"), "kept", "failures")
