@@ -1,5 +1,6 @@
 """Small inputs for cases the real tables rarely show."""
 
+import datetime as dt
 from decimal import Decimal as D
 
 from tests.fixtures import five_orders, frame, money, rows, ts
@@ -100,3 +101,21 @@ def test_null_price_gives_zero_line_value_after_fill(spark):
     tables = _with(spark, order_items=[("o1", "p1", "s1", None, money("10.00"))])
     o1 = silver.enrich_orders_from(tables).where("order_id = 'o1'").first()
     assert (o1.price, o1.freight_value, o1.total_item_value) == (D("0.00"), D("10.00"), D("0.00"))
+
+
+def test_text_lines_are_read_exactly(spark):
+    # Made-up order lines as an untyped export writes them, some cells unreadable.
+    names = ["order_id", "purchase_date", "days_to_deliver", "is_late", "price", "payment_value", "seller_city"]
+    lines = spark.createDataFrame([
+        ("a", "2020-02-29", "3.0", "True", "12.50", "nan", None),
+        ("b", "2020-02-30", "3.5", "yes", "abc", "7", "x "),
+        ("c", "2020-2-1", "-1", "true", "-0.10", None, ""),
+        ("d", None, "nan", "1", "", "1e400", ""),
+        ("e", "2020-01-01 10:00", "99999999999999999999", " True", "1,5", "Infinity", ""),
+    ], names)
+    got = {r.order_id: tuple(r)[1:] for r in silver.coerce_and_fill(lines).collect()}
+    zero = D("0.00")
+    assert got == {
+        "a": (dt.date(2020, 2, 29), 3, True, D("12.50"), zero, ""), "b": (None, 0, False, zero, D("7.00"), "x "),
+        "c": (None, -1, False, D("-0.10"), zero, ""), "d": (None, 0, False, zero, zero, ""),
+        "e": (None, 0, False, zero, zero, "")}

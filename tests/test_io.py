@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.fixtures import frame, ts
 from tradewind.schemas import ORDER_REVIEWS
 from tradewind.sources import (
-    conform_types, normalize_names, normalize_nulls, preview, read_csv, read_source, read_table,
-    row_counts, write_csv, write_table,
+    conform_types, normalize_names, normalize_nulls, preview, read_csv, read_csv_folder, read_source, read_table,
+    row_counts, storage, write_csv, write_table, write_tables,
 )
 
 
@@ -106,3 +106,32 @@ def test_a_file_with_reordered_columns_fails_instead_of_shifting_values(spark, t
     (tmp_path / "b.csv").write_text("order_id,review_id\no2,r2\n")
     with pytest.raises(Exception, match="header"):
         read_csv(spark, str(tmp_path), ORDER_REVIEWS, multiline=False).collect()
+
+
+def test_a_folder_is_read_by_each_files_own_header(spark, tmp_path):
+    (tmp_path / "a b[1].csv").write_text('﻿review_id,order_id,review_score,review_comment_message\nr1,o1,3.0,"x,\ny"\nr2,,,NA\n')
+    (tmp_path / "b%20.csv").write_text('extra,"REVIEW_SCORE",Order_Id,more,review_id\ne,4,o3,m,"r3 "\n')
+    (tmp_path / "c.csv").write_text("review_score,review_id\n")
+    (tmp_path / "d.csv").write_text("")
+    rows = read_csv_folder(spark, str(tmp_path), ORDER_REVIEWS, multiline=True)
+    assert rows.schema == ORDER_REVIEWS
+    assert {(r.review_id, r.order_id, r.review_score, r.review_comment_message) for r in rows.collect()} == {
+        ("r1", "o1", 3, "x,\ny"), ("r2", None, None, None), ("r3 ", "o3", 4, None)}
+    (tmp_path / "e.csv").write_text("review_id,REVIEW_ID\n1,2\n")
+    with pytest.raises(ValueError, match="several columns named review_id"):
+        read_csv_folder(spark, str(tmp_path), ORDER_REVIEWS)
+
+
+def test_a_write_stopped_halfway_leaves_the_old_tables(spark, tmp_path, monkeypatch):
+    root, old, new = str(tmp_path), spark.range(3), spark.range(5)
+    write_tables({"a": old, "b": old}, root, "gold")
+    write_table(old, root, "gold", "c")
+    broken = new.select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_tables({"a": new, "b": broken}, root, "gold")
+    count = lambda name: read_table(spark, root, "gold", name).count()
+    assert [count(name) for name in "abc"] == [3, 3, 3]
+    left = storage.superseded_versions(spark, root, "gold")
+    assert len(left) == 2 and all("/_versions/" in folder for folder in left)
+    write_tables({"a": new, "b": new}, root, "gold")
+    assert [count(name) for name in "abc"] == [5, 5, 3]

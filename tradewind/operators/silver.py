@@ -168,26 +168,29 @@ def enrich_orders_from(tables: dict[str, DataFrame], missing: str = "fill") -> D
     )
 
 
-def coerce_and_fill(lines: DataFrame) -> DataFrame:
+def coerce_and_fill(lines: DataFrame, true_text: str = "True") -> DataFrame:
     """Replace missing values in order lines: numbers 0, the late flag false, text ''.
 
-    Number columns and the late flag may arrive as text, as untyped exports
-    have them: text that reads as the column's type is converted, and other text
-    counts as missing. Typed values already present are unchanged; purchase_date
+    Any column may arrive as text, as untyped exports have them. Text that reads as the
+    column's type is converted, whole numbers also from a form like ``3.0``, and dates
+    from ``yyyy-MM-dd``; other text counts as missing. The late flag is true for exactly
+    ``true_text``. Typed values already present are unchanged; a missing purchase_date
     stays NULL. One projection, so it fuses into the stage that made the lines.
     """
     out = []
     for name in lines.columns:
         c = F.col(name)
+        dtype = lines.schema[name].dataType.simpleString()
         if name in FILL_ZERO_COLUMNS:
-            dtype = lines.schema[name].dataType.simpleString()
             if dtype == "string":
                 dtype = NUMBER_TYPES[name]
                 whole = F.regexp_replace(F.trim(c), r"\.0+$", "") if dtype == "bigint" else F.trim(c)
                 c = whole.try_cast(dtype)
             c = F.coalesce(c, F.lit(0).cast(dtype))
         elif name == "is_late":
-            c = F.coalesce(c.try_cast("boolean"), F.lit(False))
+            c = F.coalesce(c == true_text if dtype == "string" else c.try_cast("boolean"), F.lit(False))
+        elif name == "purchase_date" and dtype == "string":
+            c = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c).try_cast("date")
         elif name in FILL_TEXT_COLUMNS:
             c = F.coalesce(c, F.lit(""))
         out.append(c.alias(name))

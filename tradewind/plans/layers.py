@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tradewind.operators import gold, silver
 from tradewind.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from tradewind.sources.cleaning import normalize_names, normalize_nulls
-from tradewind.sources.csv import read_csv
-from tradewind.sources.storage import read_table, table_path, write_table
+from tradewind.sources.csv import read_csv, read_csv_folder
+from tradewind.sources.storage import read_table, stored_path, write_table, write_tables
 
 SILVER_TABLES = ("orders_enriched", "reviews_clean")
 # Exports whose text fields hold line breaks; the others can be split within a file.
@@ -43,6 +43,16 @@ def write_bronze(spark: SparkSession, manifest: dict[str, str], dest: str,
         write_table(bronze_table(load_raw(spark, name, manifest[name])), dest, "bronze", name)
 
 
+def load_csv_folder(spark: SparkSession, name: str, folder: str, dest: str) -> DataFrame:
+    """Load a folder of CSV exports of one source table, each file with its own column order, into bronze.
+
+    Replaces the earlier table and returns the stored one.
+    """
+    loaded = read_csv_folder(spark, folder, SOURCE_SCHEMAS[name], multiline=name in MULTILINE_TABLES)
+    write_table(bronze_table(loaded), dest, "bronze", name)
+    return read_table(spark, dest, "bronze", name)
+
+
 def bronze_counts(spark: SparkSession, dest: str, names: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
     """``(table_name, n_rows, n_columns)`` of the stored bronze tables."""
     frames = []
@@ -66,7 +76,7 @@ def read_orders_enriched(spark: SparkSession, root: str) -> DataFrame:
     without a purchase time) is stored as the NULL partition and is restored
     to '' here.
     """
-    path = table_path(root, "silver", "orders_enriched")
+    path = stored_path(spark, root, "silver", "orders_enriched")
     stored = spark.read.schema(silver.ENRICHED_SCHEMA).parquet(path)
     cols = [F.coalesce(F.col("year_month"), F.lit("")).alias("year_month") if c == "year_month" else F.col(c)
             for c in silver.ENRICHED_COLUMNS]
@@ -104,15 +114,18 @@ def silver_build(spark: SparkSession, bronze_root: str, dest: str) -> DataFrame:
     return silver_counts(spark, dest)
 
 
+def gold_marts(lines: DataFrame) -> dict[str, DataFrame]:
+    """The three marts of silver order lines by name."""
+    return {
+        "revenue_metrics": gold.revenue_metrics(lines),
+        "customer_metrics": gold.customer_metrics(lines),
+        "seller_metrics": gold.seller_metrics(lines),
+    }
+
+
 def write_gold_table(spark: SparkSession, silver_root: str, dest: str, name: str) -> None:
     """Build and store one gold mart from the stored silver order lines."""
-    lines = read_orders_enriched(spark, silver_root)
-    builders = {
-        "revenue_metrics": gold.revenue_metrics,
-        "customer_metrics": gold.customer_metrics,
-        "seller_metrics": gold.seller_metrics,
-    }
-    write_table(builders[name](lines), dest, "gold", name)
+    write_table(gold_marts(read_orders_enriched(spark, silver_root))[name], dest, "gold", name)
 
 
 def gold_counts(spark: SparkSession, dest: str) -> DataFrame:
@@ -129,8 +142,7 @@ def gold_counts(spark: SparkSession, dest: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, silver_root: str, dest: str) -> DataFrame:
     """Build the three marts from silver, replacing earlier marts; report what was stored."""
-    for name in GOLD_TABLES:
-        write_gold_table(spark, silver_root, dest, name)
+    write_tables(gold_marts(read_orders_enriched(spark, silver_root)), dest, "gold")
     return gold_counts(spark, dest)
 
 

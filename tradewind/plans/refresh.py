@@ -28,7 +28,7 @@ from tradewind.sources.storage import (
     path_exists,
     read_marker,
     read_table,
-    table_path,
+    stored_path,
     write_marker,
 )
 
@@ -87,7 +87,7 @@ def refresh(spark: SparkSession, manifest: dict[str, str], dest: str, until: str
     for layer, name in _plan(manifest):
         if STAGES.index(layer) > STAGES.index(until):
             return run
-        if not rebuild and path_exists(spark, f"{table_path(root, layer, name)}/_SUCCESS"):
+        if not rebuild and path_exists(spark, f"{stored_path(spark, root, layer, name)}/_SUCCESS"):
             continue
         rebuild = True
         if layer == "bronze":

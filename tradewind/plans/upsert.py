@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import silver
 from tradewind.plans.layers import read_orders_enriched
-from tradewind.sources.storage import list_names, path_exists, read_marker, remove_path, table_path, write_marker
+from tradewind.sources.storage import (
+    list_names, path_exists, read_marker, remove_path, stored_path, table_path, write_marker,
+)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,15 +41,16 @@ def _stored_form(lines: DataFrame) -> DataFrame:
 
 
 def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFrame],
-                 dims: dict[str, DataFrame]) -> None:
+                 dims: dict[str, DataFrame], removed: DataFrame | None = None) -> None:
     """Merge one batch (order_headers, order_items, order_payments) into silver by order_id.
 
-    ``dims`` holds customers, products, sellers and category_translation.
+    ``dims`` holds customers, products, sellers and category_translation; ``removed``
+    gives the ``order_id`` of orders to take out.
     The months a batch can write are read from its own headers (new rows
     exist only for its delivered orders, in their purchase month), so the
     enrichment runs once, inside the staged rewrite of those partitions.
     """
-    path = table_path(silver_root, "silver", "orders_enriched")
+    path = stored_path(spark, silver_root, "silver", "orders_enriched")
     _finish_stopped_merges(spark, silver_root)
     new_rows = _stored_form(silver.enrich_orders(
         batch["order_headers"], dims["customers"], batch["order_items"], dims["products"],
@@ -56,7 +59,10 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
         _write_partitions(new_rows, path)
         return
     headers = batch["order_headers"]
-    ids = headers.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    ids = headers.select("order_id")
+    if removed is not None:
+        ids = ids.union(removed.select("order_id"))
+    ids = ids.where(F.col("order_id").isNotNull()).distinct()
     current = read_orders_enriched(spark, silver_root)
     months_now = current.select("order_id", "year_month").join(ids, "order_id", "left_semi").select("year_month")
     months_new = silver.clean_orders(headers).select(F.coalesce(F.col("year_month"), F.lit("")).alias("year_month"))
@@ -91,7 +97,7 @@ def _finish_stopped_merges(spark: SparkSession, silver_root: str) -> None:
         if emptied is None or path_exists(spark, f"{staging}/published"):
             continue
         staged = spark.read.schema(silver.ENRICHED_SCHEMA).parquet(f"{staging}/partitions")
-        _publish(staged, table_path(silver_root, "silver", "orders_enriched"), set(json.loads(emptied)))
+        _publish(staged, stored_path(spark, silver_root, "silver", "orders_enriched"), set(json.loads(emptied)))
         write_marker(spark, f"{staging}/published", name)
 
 

@@ -1,42 +1,86 @@
-"""Stored tables: Parquet folders named ``<root>/<layer>/<name>``.
+"""Stored tables that readers always see whole.
 
-A write replaces the whole table. Spark's Parquet overwrite is not atomic,
-so a job never reads and overwrites the same folder in one plan, and jobs
-that must publish several tables together write them into a fresh run folder
-first (see :mod:`tradewind.plans.refresh`).
+A table is written into a folder of its own and becomes current when a small release
+file names that folder, so a write that stops halfway leaves the old table in place.
+One release can name several tables, which are then switched together:
+
+- ``<root>/<layer>/_versions/<name>/<id>`` holds one version of a table;
+- ``<root>/<layer>/_releases/<number>`` lists the current version of every table.
+
+Earlier versions stay, since readers may still use them; :func:`superseded_versions`
+lists what can be removed. A table that other means put at ``<root>/<layer>/<name>``,
+such as a stream's sink, is read from there.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def table_path(root: str, layer: str, name: str) -> str:
-    """Folder of table ``name`` in ``layer`` under ``root``."""
+    """Plain folder of table ``name`` in ``layer`` under ``root``."""
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+def write_tables(tables: Mapping[str, DataFrame], root: str, layer: str,
+                 partition_by: Mapping[str, tuple[str, ...]] | None = None) -> None:
+    """Replace several tables of a layer at once.
+
+    Every table is written whole first; then one release makes all of them current.
+    Readers see either all old or all new tables, wherever this stops. Other tables of
+    the layer stay as they are. A release by someone else in the meantime is an error.
+    """
+    if not tables:
+        return
+    spark = next(iter(tables.values())).sparkSession
+    number, current = _release(spark, root, layer)
+    for name, df in tables.items():
+        version = uuid.uuid4().hex
+        columns = (partition_by or {}).get(name, ())
+        df.write.partitionBy(*columns).parquet(f"{table_path(root, layer, '_versions')}/{name}/{version}")
+        current = {**current, name: version}
+    marker = f"{table_path(root, layer, '_releases')}/{number + 1:012d}"
+    if path_exists(spark, marker):
+        raise RuntimeError(f"another release of {layer} was published first: {marker}")
+    write_marker(spark, marker, json.dumps(current))
+
+
 def write_table(df: DataFrame, root: str, layer: str, name: str,
                 partition_by: tuple[str, ...] = ()) -> str:
-    """Replace table ``layer.name`` with the rows of ``df``; returns its folder.
+    """Replace table ``layer.name`` with the rows of ``df``; returns the new version's folder."""
+    write_tables({name: df}, root, layer, {name: partition_by})
+    return stored_path(df.sparkSession, root, layer, name)
 
-    The whole table is replaced (static overwrite), whatever the session's
-    partition overwrite mode.
-    """
-    path = table_path(root, layer, name)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+
+def _release(spark: SparkSession, root: str, layer: str) -> tuple[int, dict[str, str]]:
+    folder = table_path(root, layer, "_releases")
+    numbers = [name for name in list_names(spark, folder) if name.isdigit()]
+    if not numbers:
+        return 0, {}
+    return int(numbers[-1]), json.loads(read_marker(spark, f"{folder}/{numbers[-1]}"))
+
+
+def stored_path(spark: SparkSession, root: str, layer: str, name: str) -> str:
+    """Folder that holds the current rows of table ``layer.name``."""
+    version = _release(spark, root, layer)[1].get(name)
+    return f"{table_path(root, layer, '_versions')}/{name}/{version}" if version else table_path(root, layer, name)
+
+
+def superseded_versions(spark: SparkSession, root: str, layer: str) -> list[str]:
+    """Folders of table versions that are no longer current or never became it."""
+    current, folder = _release(spark, root, layer)[1], table_path(root, layer, "_versions")
+    return [f"{folder}/{name}/{version}" for name in list_names(spark, folder)
+            for version in list_names(spark, f"{folder}/{name}") if current.get(name) != version]
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Scan stored table ``layer.name``."""
-    return spark.read.parquet(table_path(root, layer, name))
+    """Scan the current version of table ``layer.name``."""
+    return spark.read.parquet(stored_path(spark, root, layer, name))
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
