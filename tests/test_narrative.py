@@ -1,6 +1,7 @@
 """Digest, briefs and generated insights."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tradewind.operators import gold, kpis, narrative, silver
@@ -63,6 +64,12 @@ def test_generate_insights_isolates_failures(spark, lines):
     assert len(out) == lines.select("customer_state").distinct().count()
 
 
+def test_generator_calls_are_spread_over_tasks(lines):
+    briefs = narrative.kpi_briefs(narrative.kpi_digest(lines, ("customer_state",)), ("customer_state",))
+    out = narrative.generate_insights(briefs, lambda *_: str(TaskContext.get().partitionId()), ("customer_state",))
+    assert len({r.insights for r in out.collect()}) > 5
+
+
 def test_report_limits_apply_per_segment(lines):
     revenue = gold.revenue_metrics(lines, ("customer_state",))
     per_state = kpis.report_category_share(revenue, ("customer_state",))

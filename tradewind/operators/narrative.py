@@ -109,9 +109,12 @@ def kpi_briefs(digest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def generate_insights(briefs: DataFrame, complete: Callable[[str, int], str],
-                      by: Sequence[str] = (), max_tokens: int = 1000) -> DataFrame:
+                      by: Sequence[str] = (), max_tokens: int = 1000, parallel_calls: int = 32) -> DataFrame:
     """Apply ``complete(prompt, max_tokens) -> str`` to every brief.
 
+    Briefs are spread by segment over ``parallel_calls`` tasks, each of which makes one
+    call at a time; a fixed number, which adaptive execution doesn't merge again.
+
     Returns ``(*by, prompt, insights, error)``: the reply, or the error message when
     the call raised, so one failing brief spares the others. The function
     runs on executors and must be importable or picklable there. A retried
@@ -139,4 +142,5 @@ def generate_insights(briefs: DataFrame, complete: Callable[[str, int], str],
             out["error"] = errors
             yield out
 
-    return briefs.mapInPandas(call, schema)
+    spread = briefs.repartition(parallel_calls, *keys) if keys else briefs
+    return spread.mapInPandas(call, schema)

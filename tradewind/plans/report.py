@@ -20,8 +20,8 @@ def store_insights(spark: SparkSession, briefs: DataFrame, complete: Callable[[s
                    by: Sequence[str] = (), max_tokens: int = 1000) -> DataFrame:
     """Send every brief to ``complete`` once and store ``(*by, prompt, insights, error)``.
 
-    The briefs are spread over at most one task per brief, which bounds how
-    many calls run at the same time by the partition count.
+    Briefs of different segments are sent from different tasks, so calls run at the same
+    time.
     """
     replies = narrative.generate_insights(briefs, complete, by, max_tokens)
     write_table(replies, dest, "gold", INSIGHTS_TABLE)
