@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import frame, ts
+from tradewind.plans import layers
 from tradewind.schemas import ORDER_REVIEWS
 from tradewind.sources import (
     conform_types, normalize_names, normalize_nulls, preview, read_csv, read_csv_folder, read_source, read_table,
@@ -135,3 +136,19 @@ def test_a_write_stopped_halfway_leaves_the_old_tables(spark, tmp_path, monkeypa
     assert len(left) == 2 and all("/_versions/" in folder for folder in left)
     write_tables({"a": new, "b": new}, root, "gold")
     assert [count(name) for name in "abc"] == [5, 5, 3]
+
+
+def test_inferred_types_follow_the_values(spark, tmp_path):
+    (tmp_path / "t.csv").write_text(
+        "whole,ZIP,gap,real,text,none,big,late,sign\n"
+        "1,01042,3,1.5,NA,,9223372036854775807,2020-01-01,+5\n"
+        "-2,00001,null,2e3, x ,nan,9223372036854775808,2020-01-02,7\n")
+    found = layers.inferred_bronze_ingest(spark, {"t": str(tmp_path / "t.csv")}, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [
+        ("t", "whole", "bigint", 2, 0), ("t", "zip", "bigint", 2, 0), ("t", "gap", "double", 2, 1), ("t", "real", "double", 2, 0),
+        ("t", "text", "string", 2, 1), ("t", "none", "double", 2, 2), ("t", "big", "double", 2, 0), ("t", "late", "string", 2, 0),
+        ("t", "sign", "bigint", 2, 0)]
+    stored = read_table(spark, str(tmp_path), "bronze", "t")
+    assert dict(stored.dtypes) == {r.column_name: r.data_type for r in found.collect()}
+    rows = sorted(tuple(r)[:6] for r in stored.collect())
+    assert rows == [(-2, 1, None, 2000.0, " x ", None), (1, 1042, 3.0, 1.5, None, None)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import sources
-from tradewind.operators import approx, cities, gold, kpis, narrative, quality, questions, review_text, silver
+from tradewind.operators import approx, cities, gold, kpis, lateness, narrative, quality, questions, review_text, silver
 from tradewind.plans import layers, refresh
 from tradewind.schemas import SOURCE_TABLES
 from tradewind.session import new_work_dir
@@ -375,3 +375,12 @@ def review_score_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 def negative_review_detection(spark: SparkSession, root: str) -> DataFrame:
     return review_text.negative_review_detection(silver.clean_reviews(read_source(spark, root, "order_reviews")))
+
+
+# Learning from past deliveries
+
+def late_delivery_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of a late delivery for every order, learned from orders placed before March 2023."""
+    features = sources.write_table(lateness.purchase_features(load_sources(spark, root)),
+                                   new_work_dir(spark, "late-delivery"), "silver", "purchase_features")
+    return lateness.late_delivery_chances(spark.read.parquet(features), "2023-03-01")

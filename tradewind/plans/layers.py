@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import gold, silver
 from tradewind.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
-from tradewind.sources.cleaning import normalize_names, normalize_nulls
+from tradewind.sources.cleaning import infer_types, normalize_names, normalize_nulls
 from tradewind.sources.csv import read_csv, read_csv_folder
 from tradewind.sources.storage import read_table, stored_path, write_table, write_tables
 
@@ -53,6 +53,24 @@ def load_csv_folder(spark: SparkSession, name: str, folder: str, dest: str) -> D
     return read_table(spark, dest, "bronze", name)
 
 
+def inferred_bronze_ingest(spark: SparkSession, manifest: dict[str, str], dest: str) -> DataFrame:
+    """Load headed CSV exports without declared types into bronze, replacing earlier tables.
+
+    Types come from the values (see :func:`infer_types`). Returns ``table_name``,
+    ``column_name``, ``data_type``, ``n_rows`` and ``n_missing``. The tables are published
+    together.
+    """
+    typed, report = {}, []
+    for name, path in manifest.items():
+        raw = normalize_names(read_csv(spark, path, multiline=name in MULTILINE_TABLES))
+        found = infer_types(raw).collect()
+        typed[name] = normalize_nulls(raw).select(*[F.col(f"`{c.column_name}`").cast(c.data_type) for c in found])
+        report += [(name, *column) for column in found]
+    write_tables(typed, dest, "bronze")
+    return spark.createDataFrame(
+        report, "table_name string, column_name string, data_type string, n_rows bigint, n_missing bigint")
+
+
 def bronze_counts(spark: SparkSession, dest: str, names: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
     """``(table_name, n_rows, n_columns)`` of the stored bronze tables."""
     frames = []

@@ -1,12 +1,12 @@
 """Reading raw exports and stored tables, and writing tables back."""
 
-from tradewind.sources.cleaning import conform_types, normalize_names, normalize_nulls
+from tradewind.sources.cleaning import conform_types, infer_types, normalize_names, normalize_nulls
 from tradewind.sources.csv import read_csv, read_csv_folder, write_csv
 from tradewind.sources.storage import preview, read_table, row_counts, table_path, write_table, write_tables
 from tradewind.sources.tables import load_sources, read_source, source_path
 
 __all__ = [
-    "conform_types", "load_sources", "normalize_names", "normalize_nulls", "preview",
+    "conform_types", "infer_types", "load_sources", "normalize_names", "normalize_nulls", "preview",
     "read_csv", "read_csv_folder", "read_source", "read_table", "row_counts", "source_path",
     "table_path", "write_csv", "write_table", "write_tables",
 ]
