@@ -13,7 +13,14 @@ Bands of coordinates then bucket the representatives. One bit of each coordinate
 tells nearly all bucketed pairs apart that are not similar, such as texts with a
 common passage, so only likely pairs are compared on their full sets. A bucket's
 members are first compared with the most central of them, and the links found make
-components; then all likely pairs left in different components are compared.
+components.
+
+Members left in different components are told apart by how they differ from that central
+text. Copies that drift from one text in different ways keep their distance from each
+other, however many there are: two of them can only be similar if they share a shingle
+that the central text lacks, or if they mostly lack the same ones. So members meet again
+by the shingles they added, first with the most central of those that share one, then in
+pairs. The few pairs that could be similar without a shared addition meet in their bucket.
 """
 
 from __future__ import annotations
@@ -143,14 +150,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * shared.cast("long") >= percent * total.cast("long")).select("hub", "other")
 
 
-def _hub_pairs(rows: DataFrame, likely: Column) -> DataFrame:
-    """Each bucket's members with the one that meets most others in all its buckets: the text the group varies least from."""
+def _hubs(rows: DataFrame) -> DataFrame:
+    """The member of each bucket that meets most others in all its buckets: the text the group varies least from."""
     drawn = F.min(F.struct(-F.col("met"), F.xxhash64("id"), "id", "n", "bits")).alias("hub")
-    hubs = rows.groupBy("bucket").agg(drawn).select(
+    return rows.groupBy("bucket").agg(drawn).select(
         "bucket", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.bits").alias("hub_bits"))
+
+
+def _hub_pairs(rows: DataFrame, likely: Column) -> DataFrame:
+    """Each bucket's members with its hub."""
+    hubs = _hubs(rows)
     return rows.join(hubs, (rows["bucket"] == hubs["bucket"]) & (F.col("id") != F.col("hub")) & likely)
 
 
+def _with_met(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``id, bucket`` of buckets with several members, with what is known of the member and how many it meets."""
+    members = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = rows.join(members, "bucket")
+    met = shared.groupBy("id").agg(F.sum("members").alias("met")).join(known, "id")
+    return shared.select("id", "bucket").join(met, "id")
+
+
 def _open_members(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of buckets that hold several components, with the one that has most members there."""
     rows = rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -159,28 +179,44 @@ def _open_members(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(mains.where("components > 1").drop("components"), "bucket")
 
 
-def _with_own(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Count each member's shingles that no other member of these buckets has."""
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """Count the shingles of each set that no other set has."""
     holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("holders"))
-    own = holders.where("holders = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    return rows.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0).cast("long")))
+    return holders.where("holders = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
 
 
-def _open_pairs(rows: DataFrame, likely: Column, percent: int) -> DataFrame:
+def _open_pairs(rows: DataFrame, likely: Column, percent: int, condition: str = "true") -> DataFrame:
     """Likely pairs of a bucket's members in different components: those outside its main one with the rest.
 
-    Shingles that one member alone has bound its similarity to any other.
+    Shingles that one member alone has bound its similarity to any other. ``condition``
+    may compare any column of a member with the same one of the other, named ``hub_...``.
     """
     rows = rows.where(f"100 * (n - own) >= {percent} * n")
     left = rows.where("component != main").select(
-        F.col("bucket").alias("hub_bucket"), F.col("id").alias("hub"), F.col("n").alias("hub_n"),
-        F.col("own").alias("hub_own"), F.col("bits").alias("hub_bits"), F.col("component").alias("hub_component"))
+        F.col("id").alias("hub"), *[F.col(name).alias(f"hub_{name}") for name in rows.columns if name not in ("id", "main", "met")])
     other = F.expr("bucket = hub_bucket and component != hub_component and (component = main or id > hub) and "
-                   f"100 * least(n - own, hub_n - hub_own) >= {percent} * greatest(n + hub_own, hub_n + own)")
+                   f"100 * least(n - own, hub_n - hub_own) >= {percent} * greatest(n + hub_own, hub_n + own) and {condition}")
     return rows.join(left, other & likely)
 
 
+def _differences(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """How members differ from their bucket's hub: ``bucket, id, center, center_n, added, lost``.
+
+    ``added`` holds the shingles that the hub lacks, ``lost`` counts those of the hub that
+    the member lacks.
+    """
+    placed = rows.select("bucket", "id").join(_hubs(rows).select("bucket", F.col("hub").alias("center")), "bucket").where("id != center")
+    pairs = placed.select("center", "id").distinct().withColumn("salt", _salt("id"))
+    centers = pairs.select("center", "salt").distinct().join(
+        sets.select(F.col("id").alias("center"), F.col("shingles").alias("center_set")), "center")
+    added = F.array_except("shingles", "center_set")
+    found = pairs.join(sets, "id").join(centers, ["center", "salt"]).select(
+        "center", "id", F.size("center_set").alias("center_n"), added.alias("added"),
+        (F.size("center_set") - F.size("shingles") + F.size(added)).alias("lost"))
+    return placed.join(found, ["center", "id"])
+
+
 def _wanted_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``id, shingles`` of the documents named. Up to MOST_BROADCAST_IDS ids go to the texts, else texts to them."""
     wanted = ids.toDF("doc_id").distinct()
@@ -193,27 +229,45 @@ def _wanted_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _links(spark: SparkSession, docs: DataFrame, reps: DataFrame, similarity: float, folder: str) -> DataFrame:
     """``(id, component)`` of the representatives that link to another one."""
     percent = _percent(similarity)
-    members = reps.select("id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    rows = _stored(members.join(shared, "bucket"), f"{folder}/buckets")
-    known = rows.groupBy("id").agg(F.sum("members").alias("met")).join(reps.select("id", "n", "bits"), "id")
-    rows = _stored(rows.select("id", "bucket").join(known, "id"), f"{folder}/members")
     equal = " + ".join(f"bit_count(bits[{k}] ^ hub_bits[{k}])" for k in range(SKETCH // 64))
     likely = F.expr(f"100 * least(n, hub_n) >= {percent} * greatest(n, hub_n) "
                     f"and {equal} <= {SKETCH - least_equal_bits(percent / 100)}")
+    known = reps.select("id", "n", "bits")
 
     def candidates(pairs: DataFrame, name: str) -> DataFrame:
         pairs = pairs.select(F.least("id", "hub").alias("hub"), F.greatest("id", "hub").alias("other"))
         return _stored(pairs.distinct(), f"{folder}/pairs-{name}")
 
+    rows = _stored(_with_met(reps.select("id", F.explode("bands").alias("bucket")), known), f"{folder}/members")
     pairs = candidates(_hub_pairs(rows, likely), "first")
     sets = _stored(_wanted_sets(docs, pairs.select(F.explode(F.array("hub", "other")))), f"{folder}/sets-first")
     found = _stored(_verified(pairs, sets, percent), f"{folder}/links-first")
-    rows = _stored(_open_members(rows, connected_components(spark, found, f"{folder}/components-first")), f"{folder}/open")
-    sets = _stored(_wanted_sets(docs, rows.select("id")), f"{folder}/sets-rest")
-    pairs = candidates(_open_pairs(_with_own(rows, sets), likely, percent), "rest")
-    found = found.union(_stored(_verified(pairs, sets, percent), f"{folder}/links-rest"))
-    return connected_components(spark, found, f"{folder}/components-rest")
+    labels = connected_components(spark, found, f"{folder}/components-first")
+    rows = _stored(_open_members(rows, labels), f"{folder}/open")
+    sets = _stored(_wanted_sets(docs, rows.select("id")), f"{folder}/sets-open")
+
+    apart = _stored(_differences(rows, sets), f"{folder}/differences")
+    added = apart.select("center", "id", F.explode("added").alias("shingle")).distinct()
+    again = _stored(_with_met(added.select("id", F.xxhash64("center", "shingle").alias("bucket")), known), f"{folder}/added")
+    found = _stored(_verified(candidates(_hub_pairs(again, likely), "added"), sets, percent), f"{folder}/links-added")
+    labels = _joined(spark, labels, found, f"{folder}/components-added")
+
+    own = sets.select("id").join(_own_shingles(sets), "id", "left").select("id", F.coalesce("own", F.lit(0).cast("long")).alias("own"))
+    sharing = _open_pairs(_open_members(again, labels).join(own, "id"), likely, percent)
+    lacking = _open_members(rows.drop("component", "main"), labels).join(own, "id").join(
+        apart.select("bucket", "id", "center_n", "lost", F.size("added").alias("more")), ["bucket", "id"])
+    lacking = _open_pairs(lacking, likely, percent, f"100 * (center_n - greatest(lost, hub_lost)) >= "
+                                                    f"{percent} * (center_n - least(lost, hub_lost) + more + hub_more)")
+    pairs = candidates(sharing.select("id", "hub").union(lacking.select("id", "hub")), "rest")
+    found = _stored(_verified(pairs, sets, percent), f"{folder}/links-rest")
+    return _joined(spark, labels, found, f"{folder}/components-rest")
+
+
+def _joined(spark: SparkSession, labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """Components after further links: each id is linked to its component so far."""
+    if links.isEmpty():
+        return labels
+    return connected_components(spark, labels.toDF("hub", "other").union(links), folder)
 
 
 def _percent(similarity: float) -> int:
