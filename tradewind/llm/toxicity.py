@@ -13,7 +13,9 @@ that score, where texts pass in slices and windows in blocks.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -297,19 +299,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> RecurrentScorer:
     """Train on labelled documents: at most TRAIN_DOCUMENTS of each class, drawn by a hash of their id.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or
-    1). The draw is made from ids alone, so only drawn texts leave their tasks.
+    1). The draw is made from ids alone, so only drawn texts leave their tasks. Training is
+    one task on an executor, and the driver receives nothing but the trained network.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    drawn = []
-    for kind in sorted(sizes):
-        ids = known.where(F.col("toxic") == kind).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-        texts = docs.where("text is not null").select("doc_id", "text").join(
-            F.broadcast(ids.limit(TRAIN_DOCUMENTS)), "doc_id").dropDuplicates(["doc_id"])
-        drawn += [(row["text"], kind) for row in texts.orderBy("doc_id").collect()]
-    toxic = np.array([kind for _, kind in drawn], dtype=np.int64)
-    return train([text for text, _ in drawn], toxic, (sizes.get(0, 0), sizes.get(1, 0)))
+    if not sizes:
+        return train([], np.zeros(0, np.int64))
+    texts = docs.where("text is not null").select("doc_id", "text")
+    draws = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS)
+             for kind in sorted(sizes)]
+    drawn = [texts.join(F.broadcast(draw), "doc_id").dropDuplicates(["doc_id"]) for draw in draws]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["toxic"], row["doc_id"], row["text"]) for batch in batches for row in batch.to_pylist())
+        net = train([text for _, _, text in rows], np.array([kind for kind, _, _ in rows], dtype=np.int64),
+                    (sizes.get(0, 0), sizes.get(1, 0)))
+        yield pa.RecordBatch.from_pydict({"net": [pickle.dumps(net)]})
+
+    made = reduce(DataFrame.union, drawn).repartition(1).mapInArrow(fit, "net binary").first()
+    return pickle.loads(made.net) if made else train([], np.zeros(0, np.int64))
 
 
 def score_toxicity(docs: DataFrame, net: RecurrentScorer) -> DataFrame:
