@@ -124,7 +124,15 @@ def test_vector_search_recall_ties_and_unusable_vectors(spark):
         assert [rank for rank, _, _ in sorted(answers)] == list(range(1, 21))
         assert all(abs(scores[v] - s) < 1e-9 for _, v, s in answers)
     assert hits / (20 * len(found)) >= 0.9
-    assert hash_forest.nearest_vectors(vectors.where("false"), vectors, 20).count() >= 0
+    assert hash_forest.nearest_vectors(vectors.where("false"), vectors, 20).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 15, 21, 25, 30])
+def test_small_tables_give_every_query_all_its_neighbours(size):
+    for seed in range(20):
+        points = np.random.default_rng(seed).standard_normal((size, 8))
+        forest = hash_forest.HashForest(np.arange(size), points, float(np.linalg.norm(points, axis=1).max()))
+        assert all(len(rows) >= min(21, size) for rows in forest.search(points, 21))
 
 
 def test_forward_recursion_sums_over_all_state_paths():

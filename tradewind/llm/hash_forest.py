@@ -64,7 +64,7 @@ class HashForest:
                 for tree in range(TREES):
                     met[self.order[tree, low[length, tree, q]:high[length, tree, q]]] = True
                 rows = np.flatnonzero(met)
-                if len(rows) >= min(wanted, len(self.ids)) * 0.9 or length == 0:
+                if len(rows) >= max(0.9 * wanted, min(count, len(self.ids))) or length == 0:
                     break
                 length -= 1
             near = self.short[rows] @ queries[q].astype(np.float32)
