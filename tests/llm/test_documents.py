@@ -94,14 +94,21 @@ def test_connected_components_of_a_chain_and_a_star(spark):
 
 
 def test_contaminations_equal_brute_force(spark, odd_texts):
-    items = [(k, text(900 + k, n)) for k, n in enumerate((5, 12, 40, 80))] + [(9, "too short"), (8, None)]
-    texts = odd_texts + [f"{text(5, 3000)} {edited(t, k, k)} {text(6, 500)}" for k, (_, t) in enumerate(items[:4])]
+    items = [(k, text(900 + k, n)) for k, n in enumerate((5, 12, 40, 80))]
+    items += [(9, "not there"), (8, None), (7, " "), (6, "w7 w8"), (6, "One\tTWO"), (5, "x3-0"), (4, "w1 w2 w3 w4"), (10, "x3-0")]
+    texts = odd_texts + ["w1  w2 W3 w4", "w1 w2 w3", "w0 w1 w2 w3 w4 w5 w6"] + [f"{text(5, 3000)} {edited(t, k, k)} {text(6, 500)}" for k, (_, t) in enumerate(items[:4])]
     found = contamination.contaminations(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
     want = set()
     for item, value in items[:4]:
         own = shingles(value)
         want |= {(k, item) for k, t in enumerate(texts) if 5 * len(own & shingles(t)) >= 4 * len(own)}
-    assert len(want) >= 2 and {(r.doc_id, r.item_id) for r in found.collect()} == want
+    for item, value in items[4:]:
+        own = (value or "").lower().split()
+        for k, t in enumerate(texts):
+            words = (t or "").lower().split()
+            if own and any(words[at:at + len(own)] == own for at in range(len(words))):
+                want.add((k, item))
+    assert {item for _, item in want} >= {0, 4, 5, 6, 10} and {(r.doc_id, r.item_id) for r in found.collect()} == want
     clean = contamination.without_contaminated(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
     assert clean.count() == len(texts) - len({doc for doc, _ in want})
     assert contamination.contaminations(documents(spark, texts), spark.createDataFrame([], "item_id long, text string")).count() == 0
@@ -118,6 +125,9 @@ def test_mix_reaches_target_weights_and_repeats_exactly(spark):
     assert mixed.exceptAll(again).isEmpty() and again.exceptAll(mixed).isEmpty()
     assert source_mix.mix_sources(docs.where("false")).isEmpty()
     assert source_mix.mix_sources(docs).where("source is null").count() > 0
+    own = docs.withColumns({name: F.lit("own") for name in ("mix_parts", "mix_order", "mix_count", "mix_salt")})
+    twice = source_mix.mix_sources(source_mix.mix_sources(own))
+    assert twice.columns == [*own.columns, "mix_rate", "mix_copy"] and twice.where("mix_parts = 'own'").count() > 4000
     large = source_mix.mix_sources(docs.where("doc_id < 20"), total=20 * 300).groupBy("doc_id").count()
     assert large.count() == 20 and 250 < large.agg(F.avg("count")).first()[0] < 350
 
@@ -130,6 +140,8 @@ def test_languages_of_held_out_texts(spark):
     model = language_id.fit_languages(docs.where("doc_id < 40"))
     got = language_id.predict_languages(docs.where("doc_id >= 40"), model)
     assert got.where("lang = lang_pred").count() == 20
+    own = language_id.predict_languages(docs.selectExpr("text", "'own' as predicted", "'old' as score"), model)
+    assert own.columns == ["text", "predicted", "lang_pred", "score"] and own.where("predicted = 'own' and score > 0").count() == 60
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("Ж",)], "text string")
     assert [r.lang_pred for r in language_id.predict_languages(odd, model).collect()][:3] == ["und"] * 3
     assert language_id.fit_languages(docs.where("false")) is None

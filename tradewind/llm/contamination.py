@@ -5,7 +5,9 @@ containment threshold and the largest size fix how many of an item's shingles
 can be missing, so a MinHash sketch of one more, the item's smallest hashes, is
 sure to meet every document that contains the item. Documents keep all their
 shingles, since a sketch of a long text would lose a short passage. Every
-document that meets a sketch is checked for the item's exact containment.
+document that meets a sketch is checked for the item's exact containment. An item
+of fewer than five words is one shingle of its own width, and is found where all its
+words follow one another.
 
 Items are searched for in blocks of bounded size, each sent to the tasks that
 read the documents, so the documents are never shuffled.
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +41,18 @@ def sketch_size(n_shingles: int, containment: float) -> int:
 class ItemIndex:
     """Sketches and full shingle sets of one block of items."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], containment: float) -> None:
-        self.ids = [item_id for item_id, _ in items]
-        self.sets = [own for _, own in items]
+    def __init__(self, items: list[tuple[int, int, np.ndarray]], containment: float) -> None:
+        self.short = {}
+        for width in {width for _, width, _ in items if width < WIDTH}:
+            own = sorted((int(hashes[0]), item_id) for item_id, wide, hashes in items if wide == width)
+            self.short[width] = np.array([h for h, _ in own], np.uint64), [item_id for _, item_id in own]
+        items = [item for item in items if item[1] == WIDTH]
+        self.ids = [item_id for item_id, _, _ in items]
+        self.sets = [own for _, _, own in items]
         self.needed = [math.ceil(containment * len(own) - 1e-9) for own in self.sets]
         sketches = [own[:sketch_size(len(own), containment)] for own in self.sets]
-        probes = np.concatenate(sketches)
-        owners = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
+        probes = np.concatenate([np.zeros(0, np.uint64), *sketches])
+        owners = np.repeat(np.arange(len(sketches)), np.array([len(s) for s in sketches], np.int64))
         order = np.argsort(probes, kind="stable")
         self.probes, self.owners = probes[order], owners[order]
         self.seen = np.zeros(1 << 20, dtype=bool)
@@ -64,15 +72,27 @@ class ItemIndex:
                 found.append({"item_id": self.ids[item], "shared": shared, "item_shingles": len(wanted)})
         return found
 
+    def find_short(self, words: np.ndarray, bounds: np.ndarray, rows: list[list[dict]]) -> None:
+        """Add the items of fewer than five words to the rows of the texts that hold them."""
+        for width, (wanted, ids) in self.short.items():
+            hashes, limits = shingle_hashes(words, bounds, width)
+            places = np.flatnonzero(np.isin(hashes, wanted))
+            met = np.stack([(np.searchsorted(limits, places, side="right") - 1).astype(np.uint64), hashes[places]], axis=1)
+            for row, own in np.unique(met, axis=0):
+                for k in range(np.searchsorted(wanted, own), np.searchsorted(wanted, own, side="right")):
+                    rows[int(row)].append({"item_id": ids[k], "shared": 1, "item_shingles": 1})
+
     def search(self, texts: pa.Array) -> pa.Array:
         """The contained items of each text."""
         found: list[list[dict]] = []
         for first, end, data, offsets in text_slices(texts):
-            hashes, limits = shingle_hashes(*word_hashes(data, offsets), WIDTH)
+            words, bounds = word_hashes(data, offsets)
+            hashes, limits = shingle_hashes(words, bounds, WIDTH)
             maybe = np.flatnonzero(self.seen[(hashes >> np.uint64(44)).astype(np.int64)])
             rows: list[list[dict]] = [[] for _ in range(end - first)]
             for row in np.unique(np.searchsorted(limits, maybe, side="right") - 1).tolist():
                 rows[row] = self.find(hashes[limits[row]:limits[row + 1]])
+            self.find_short(words, bounds, rows)
             found += rows
         kind = pa.struct([("item_id", pa.int64()), ("shared", pa.int64()), ("item_shingles", pa.int64())])
         return pa.array(found, pa.list_(kind))
@@ -80,27 +100,30 @@ class ItemIndex:
 
 def _item_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [own.view(np.int64) for own in shingle_sets(batch.column(1), WIDTH)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                         ["item_id", "shingles"])
+        for width in batch.column(1).unique().to_pylist():
+            own = batch.filter(pc.equal(batch.column(1), width))
+            sets = [hashes.view(np.int64) for hashes in shingle_sets(own.column(2), width)]
+            yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), pa.array(sets, pa.list_(pa.int64()))],
+                                             ["item_id", "width", "shingles"])
 
 
 def contained_items(items: DataFrame, containment: float = CONTAINMENT) -> Iterator:
     """One function per block of items, from a text column to an array of the items it contains.
 
-    Items of fewer than five words are left out: too short to show a leak. So are
-    items without an id.
+    Items without an id or without words are left out. A very short item is found in
+    many texts by chance; leave it out of ``items`` if that is no leak.
     """
-    long_enough = F.size(F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")) >= WIDTH
-    sets = (items.where(long_enough & F.col("item_id").isNotNull())
-            .select(F.col("item_id").cast("long"), "text").distinct()
-            .mapInArrow(_item_sets, "item_id long, shingles array<long>"))
+    plain = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    width = F.least(F.size(F.split(plain, " ")), F.lit(WIDTH))
+    sets = (items.where((plain != "") & F.col("item_id").isNotNull())
+            .select(F.col("item_id").cast("long"), width.alias("width"), "text").distinct()
+            .mapInArrow(_item_sets, "item_id long, width int, shingles array<long>"))
     total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
     blocks = math.ceil(total / BLOCK_SHINGLES)
     for block in range(blocks):
         rows = sets.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         if rows:
-            index = ItemIndex([(r[0], np.array(r[1], np.int64).view(np.uint64)) for r in rows], containment)
+            index = ItemIndex([(r[0], r[1], np.array(r[2], np.int64).view(np.uint64)) for r in rows], containment)
             yield _search_function(index)
 
 
@@ -117,7 +140,7 @@ def contaminations(docs: DataFrame, items: DataFrame, containment: float = CONTA
 
     Returns ``doc_id, item_id, shared, item_shingles, containment``, one row per
     pair. ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
-    ``text``; other columns are ignored. NULL, empty or short texts contain nothing.
+    ``text``; other columns are ignored. NULL and empty texts contain nothing.
     """
     out = None
     for search in contained_items(items, containment):

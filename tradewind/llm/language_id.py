@@ -108,6 +108,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel | None:
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability, to every row by its whole ``text``.
 
+    Columns of these two names are replaced; all others stay.
+
     A text that is NULL or has no letter gets ``und`` with score 0, as does every
     text when nothing was learned. Of equally likely languages the first in
     alphabetical order is taken.
@@ -131,5 +133,5 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
         for part in parts:
             yield predict(part)
 
-    return docs.withColumn("predicted", F.arrow_udf(run, kind)(F.col("text"))).select(
-        *[c for c in docs.columns if c not in ("lang_pred", "score")], "predicted.*")
+    found = F.arrow_udf(run, kind)(F.col("text"))
+    return docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score")], F.inline(F.array(found)))

@@ -61,23 +61,24 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
                 total: int | None = None, seed: int = 17) -> DataFrame:
     """Repeat documents so that sources reach their target weights, in a global random order.
 
-    Returns the columns of ``docs`` (``doc_id`` and ``source`` among them) and
+    Returns the columns of ``docs`` (``doc_id``, ``source`` and ``text`` among them) and
     ``mix_rate``, the mean repetitions of the row's source, and ``mix_copy``, from
-    1. A document whose count is 0 is absent. Rows that repeat a doc_id, and rows
+    1; these two replace columns of the same names, as an earlier mix leaves. A document whose count is 0 is absent. Rows that repeat a doc_id, and rows
     without one, share a draw only if their texts are equal too.
     """
     rates = repetition_rates(docs, weights, temperature, total)
     parts = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1))
     rates = rates.select(F.col("source").alias("mix_source"), F.col("rate").alias("mix_rate"), parts.alias("mix_parts"),
                          _cumulative(F.col("rate") / parts).alias("mix_sums"))
+    docs = docs.select(F.struct(*[c for c in docs.columns if c not in ("mix_rate", "mix_copy")]).alias("mix_row"))
+    row = (F.col("mix_row.doc_id"), F.col("mix_row.text"))
     salt = F.lit(0)
     if rates.select("mix_source").limit(MOST_BROADCAST_SOURCES + 1).count() <= MOST_BROADCAST_SOURCES:
         rates = F.broadcast(rates.withColumn("mix_salt", F.lit(0)))
     else:
         rates = rates.withColumn("mix_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salt = F.pmod(F.hash("doc_id", "text"), F.lit(SALTS))
-    joined = docs.join(rates, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_salt") == salt))
-    row = (F.col("doc_id"), F.col("text"))
+        salt = F.pmod(F.hash(*row), F.lit(SALTS))
+    joined = docs.join(rates, F.col("mix_row.source").eqNullSafe(F.col("mix_source")) & (F.col("mix_salt") == salt))
 
     def drawn(sum_so_far: Column, part: Column) -> Column:
         point = _uniform(seed, part, *row)
@@ -88,4 +89,4 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
         "mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_count"))))
     return (repeated.withColumn("mix_order", F.xxhash64(F.lit(seed + 1), "mix_copy", *row))
             .repartition("mix_order").sortWithinPartitions("mix_order")
-            .select(*docs.columns, "mix_rate", "mix_copy"))
+            .select("mix_row.*", "mix_rate", "mix_copy"))
