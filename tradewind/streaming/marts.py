@@ -85,6 +85,12 @@ def landed(spark: SparkSession, dest: str, name: str, months: list[str] | None =
     return rows
 
 
+def _order_ids(batch: DataFrame, names: list[str]) -> DataFrame:
+    """The orders that a micro-batch's headers, lines and payments belong to."""
+    keyed = [f"{name}.order_id" for name in names if name == "order_headers" or name in ORDER_KEYED]
+    return batch.select(F.coalesce(*keyed).alias("order_id")).where("order_id is not null").distinct()
+
+
 def land_batch(spark: SparkSession, batch: DataFrame, names: list[str], dest: str, batch_id: int) -> list[str]:
     """Store a micro-batch's rows per table and month; return the months written."""
     writers = writers_for(batch.count())
@@ -94,6 +100,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, names: list[str], dest: st
     new_headers = headers.select("order_id", "_month").where(F.col("order_id").isNotNull())
     if path_exists(spark, table_path(dest, "bronze", "order_headers")):
         prior = landed(spark, dest, "order_headers", before_batch=batch_id).select("order_id", "_month")
+        prior = prior.join(_order_ids(batch, names), "order_id", "left_semi")
     else:
         prior = new_headers.where(F.lit(False))
     months_of = prior.unionByName(new_headers).distinct()
