@@ -121,16 +121,15 @@ def land_batch(spark: SparkSession, batch: DataFrame, names: list[str], dest: st
 
 
 # Rows of one month in one micro-batch are spread over about one writer per
-# this many rows (hashing the order id), capped, so a month holding most of a
+# this many rows (hashing the order id), so a month holding most of a
 # large batch is still written in parallel while a small batch writes one
 # file per month instead of one per month in every task.
 ROWS_PER_WRITER = 1_000_000
-MAX_WRITERS_PER_MONTH = 256
 
 
 def writers_for(n_rows: int) -> int:
     """Writers per month for a micro-batch of ``n_rows`` rows."""
-    return max(1, min(MAX_WRITERS_PER_MONTH, n_rows // ROWS_PER_WRITER + 1))
+    return n_rows // ROWS_PER_WRITER + 1
 
 
 def _write_batch(rows: DataFrame, dest: str, name: str, batch_id: int, writers: int = 1) -> list[str]:
