@@ -34,12 +34,20 @@ from tradewind.sources.storage import (
 )
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Keys of a batch that are sent to every task, so that whole tables are filtered where they lie.
+MOST_SENT_KEYS = 5_000_000
 
 
 def _stored_form(lines: DataFrame) -> DataFrame:
     return lines.select(*silver.ENRICHED_COLUMNS)
 
 
+def _rows_of(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``table`` whose ``key`` has the hash of one in ``keys``, found without a shuffle of the table."""
+    hashes = keys.select(F.xxhash64(key).alias("_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(table[key]) == F.col("_hash"), "left_semi")
+
+
 def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFrame],
                  dims: dict[str, DataFrame], removed: DataFrame | None = None) -> None:
     """Merge one batch (order_headers, order_items, order_payments) into silver by order_id.
@@ -49,22 +57,30 @@ def merge_orders(spark: SparkSession, silver_root: str, batch: dict[str, DataFra
     The months a batch can write are read from its own headers (new rows
     exist only for its delivered orders, in their purchase month), so the
     enrichment runs once, inside the staged rewrite of those partitions.
+    Customers, products and the order ids of silver are cut to those of the batch
+    before they are shuffled, so a merge moves about as much as its batch holds.
     """
     path = stored_path(spark, silver_root, "silver", "orders_enriched")
     _finish_stopped_merges(spark, silver_root)
+    headers, items = batch["order_headers"], batch["order_items"]
+    small = headers.count() + items.count() <= MOST_SENT_KEYS
+    customers, products = dims["customers"], dims["products"]
+    if small:
+        customers, products = _rows_of(customers, headers, "customer_id"), _rows_of(products, items, "product_id")
     new_rows = _stored_form(silver.enrich_orders(
-        batch["order_headers"], dims["customers"], batch["order_items"], dims["products"],
+        headers, customers, items, products,
         dims["category_translation"], dims["sellers"], batch["order_payments"], missing="fill"))
     if not path_exists(spark, path):
         _write_partitions(new_rows, path)
         return
-    headers = batch["order_headers"]
     ids = headers.select("order_id")
     if removed is not None:
         ids = ids.union(removed.select("order_id"))
     ids = ids.where(F.col("order_id").isNotNull()).distinct()
     current = read_orders_enriched(spark, silver_root)
-    months_now = current.select("order_id", "year_month").join(ids, "order_id", "left_semi").select("year_month")
+    lines = current.select("order_id", "year_month")
+    lines = _rows_of(lines, ids, "order_id") if small and removed is None else lines.join(ids, "order_id", "left_semi")
+    months_now = lines.select("year_month")
     months_new = silver.clean_orders(headers).select(F.coalesce(F.col("year_month"), F.lit("")).alias("year_month"))
     months = [r["year_month"] for r in months_now.union(months_new).distinct().collect()]
     if not months:
