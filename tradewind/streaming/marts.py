@@ -103,7 +103,21 @@ def land_batch(spark: SparkSession, batch: DataFrame, names: list[str], dest: st
         prior = prior.join(_order_ids(batch, names), "order_id", "left_semi")
     else:
         prior = new_headers.where(F.lit(False))
-    months_of = prior.unionByName(new_headers).distinct()
+    # Found once: every table of the batch is filed by these.
+    prior = prior.persist(StorageLevel.MEMORY_AND_DISK)
+    months_of = prior.unionByName(new_headers).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written |= _land_order_rows(spark, batch, names, dest, batch_id, writers, months_of, prior, new_headers)
+    finally:
+        months_of.unpersist()
+        prior.unpersist()
+    return sorted(m for m in written if m != PENDING)
+
+
+def _land_order_rows(spark: SparkSession, batch: DataFrame, names: list[str], dest: str, batch_id: int, writers: int,
+                     months_of: DataFrame, prior: DataFrame, new_headers: DataFrame) -> set[str]:
+    """File lines and payments, and those that waited for an order of this batch, under their order's month."""
+    written: set[str] = set()
     first_seen = new_headers.select("order_id").distinct().join(prior.select("order_id"), "order_id", "left_anti")
     for name in names:
         if name not in ORDER_KEYED:
@@ -117,7 +131,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, names: list[str], dest: st
                        .join(months_of, "order_id", "inner"))
             resolved = resolved.unionByName(waiting)
         written |= set(_write_batch(resolved, dest, name, batch_id, writers))
-    return sorted(m for m in written if m != PENDING)
+    return written
 
 
 # Rows of one month in one micro-batch are spread over about one writer per
