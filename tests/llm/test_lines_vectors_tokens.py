@@ -87,6 +87,28 @@ def test_long_lines_link_with_a_share_of_their_words_changed(spark):
     assert sum(degree.values()) > 60
 
 
+def test_a_large_group_of_near_copies_is_a_class_without_all_its_pairs(spark, monkeypatch):
+    draw = random.Random(6)
+    vocabulary = ["".join(draw.choices("abcdefghijklmno", k=draw.randint(2, 9))) for _ in range(300)]
+    lines = []
+    for size, copies in ((12, 40), (30, 150), (45, 60)):
+        base = draw.choices(vocabulary, k=size)
+        for _ in range(copies):
+            words = list(base)
+            for at in draw.sample(range(size), draw.randint(0, size // 10 + 1)):
+                words[at] = draw.choice(vocabulary)
+            lines.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    compared, links_of = [], line_dedup._links
+    monkeypatch.setattr(line_dedup, "_links", lambda pairs, *rest: compared.append(pairs.distinct().count()) or links_of(pairs, *rest))
+    by_pairs = {r.line: r.class_id for r in line_dedup.near_duplicate_lines(spark, docs).collect()}
+    all_pairs = sum(compared)
+    compared.clear()
+    got = {r.line: r.class_id for r in line_dedup.near_duplicate_lines(spark, docs, count_links=False).collect()}
+    assert got == by_pairs and max(Counter(got.values()).values()) > 80
+    assert sum(compared) < all_pairs / 3
+
+
 @pytest.mark.parametrize("broadcast", [2, 10_000])
 def test_repeated_lines_are_traced_to_all_documents_and_removed(spark, monkeypatch, broadcast):
     monkeypatch.setattr(line_dedup, "MOST_BROADCAST_LINES", broadcast)
