@@ -216,6 +216,17 @@ def test_token_files_give_back_every_id(spark):
         token_files.write_token_files(spark, docs.where("false"), path, f"{folder}-none"), f"{folder}-none").count() == 0
 
 
+def test_a_stop_after_a_known_word_needs_no_new_encoding(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        encoder = token_files.WordEncoder(source.read())
+    encoder.encode(["so hello there, it's été"])
+    encoded, ids_of = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: encoded.extend(texts) or ids_of(texts))
+    text = "so hello, there it's, été."
+    assert encoder.encode([text]) == ids_of([text])
+    assert [t for t in encoded if t] == ["so"]
+
+
 def test_training_files_hold_the_mix_in_random_order(spark):
     rows = [(k, f"text {k}", "small" if k < 10 else "large") for k in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
