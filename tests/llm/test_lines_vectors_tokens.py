@@ -109,6 +109,16 @@ def test_a_large_group_of_near_copies_is_a_class_without_all_its_pairs(spark, mo
     assert sum(compared) < all_pairs / 3
 
 
+def test_copies_that_drifted_apart_are_keyed_by_what_is_their_own(spark):
+    draw = random.Random(9)
+    common = [f"common{k}" for k in range(40)]
+    base = [f"base{k}" for k in range(60)]
+    lines = [" ".join(draw.choices(common, k=50)) for _ in range(150)]
+    copies = [" ".join(draw.choice(common) if k % 5 == 2 else word for k, word in enumerate(base)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string")
+    assert line_dedup._shared_keys(docs, 2).groupBy("key").count().where("count > 20").count() == 0
+
+
 @pytest.mark.parametrize("broadcast", [2, 10_000])
 def test_repeated_lines_are_traced_to_all_documents_and_removed(spark, monkeypatch, broadcast):
     monkeypatch.setattr(line_dedup, "MOST_BROADCAST_LINES", broadcast)
